@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadstats.functions import timeparse as tp
 from roadstats.functions.measures import CONGESTION_THRESHOLD_KMH, is_congested, is_usable_speed
-from roadstats.operators.events import raw_view
+from roadstats.operators.events import RAW_EVENTS_SQL, raw_view
 from roadstats.operators.rollup import known_road_rollup
 
 
@@ -192,3 +192,114 @@ def speed_anomaly_flags(
         .where(F.col("dev") > F.greatest(F.lit(mad_factor) * F.col("mad"), F.lit(floor_kmh)))
         .select("event_id", "road_id", "ts", "speed_kmh", "median_speed", "mad")
     )
+
+
+# DuckDB statements of the analytics, used to cross-check the Spark plans.
+_ROLLUP_SQL = (
+    "WITH "
+    + RAW_EVENTS_SQL
+    + """, rollup AS (
+  SELECT road_id, hour_ts, avg_speed, vehicle_count,
+         vehicle_count / nullif(avg_speed + 1, 0) AS congestion_index
+  FROM (SELECT road_id, hour_ts, avg(speed_kmh) AS avg_speed,
+               CAST(sum(coalesce(vehicle_count, 0)) AS BIGINT) AS vehicle_count
+        FROM raw_events WHERE road_id IS NOT NULL GROUP BY road_id, hour_ts)
+)"""
+)
+_USABLE_SQL = (
+    "WITH "
+    + RAW_EVENTS_SQL
+    + """, usable AS (
+  SELECT * FROM raw_events WHERE road_id IS NOT NULL AND speed_kmh IS NOT NULL AND NOT isnan(speed_kmh)
+)"""
+)
+
+DAILY_TOP_CONGESTED_ROADS_SQL = (
+    _ROLLUP_SQL
+    + """, daily AS (
+  SELECT strftime(hour_ts, '%Y-%m-%d') AS dt, road_id, avg(congestion_index) AS avg_congestion
+  FROM rollup GROUP BY 1, 2 HAVING avg(congestion_index) IS NOT NULL
+)
+SELECT dt, CAST(rnk AS INTEGER) AS rank, road_id, avg_congestion FROM (
+  SELECT *, row_number() OVER (PARTITION BY dt ORDER BY avg_congestion DESC, road_id ASC) AS rnk FROM daily
+) WHERE rnk <= 10"""
+)
+
+ROAD_PEAK_HOURS_SQL = (
+    _USABLE_SQL
+    + """, h AS (SELECT road_id, hod, avg(speed_kmh) AS speed FROM usable GROUP BY road_id, hod)
+SELECT road_id, first(hod ORDER BY speed, hod) AS peak_hour, min(speed) AS peak_speed,
+       max(speed) AS free_speed
+FROM h GROUP BY road_id"""
+)
+
+WEEKLY_SPEED_CHANGE_SQL = (
+    _ROLLUP_SQL
+    + """, w AS (
+  SELECT road_id,
+    avg(avg_speed) FILTER (WHERE hour_ts BETWEEN TIMESTAMP '2026-03-16 00:00:00' AND TIMESTAMP '2026-03-22 23:00:00') AS prev_speed,
+    avg(avg_speed) FILTER (WHERE hour_ts BETWEEN TIMESTAMP '2026-03-23 00:00:00' AND TIMESTAMP '2026-03-29 23:00:00') AS curr_speed
+  FROM rollup WHERE avg_speed IS NOT NULL AND NOT isnan(avg_speed) GROUP BY road_id
+)
+SELECT road_id, prev_speed, curr_speed, curr_speed - prev_speed AS change FROM w
+WHERE prev_speed IS NOT NULL AND curr_speed IS NOT NULL"""
+)
+
+SOURCE_SPEED_AGREEMENT_SQL = (
+    _USABLE_SQL
+    + """, s AS (
+  SELECT road_id, hour_ts,
+         avg(speed_kmh) FILTER (WHERE source = 'api') AS api_speed,
+         avg(speed_kmh) FILTER (WHERE source = 'sensor') AS sensor_speed
+  FROM usable GROUP BY road_id, hour_ts
+)
+SELECT road_id, hour_ts, api_speed, sensor_speed, api_speed - sensor_speed AS diff FROM s
+WHERE api_speed IS NOT NULL AND sensor_speed IS NOT NULL"""
+)
+
+INGEST_LATENCY_BY_SOURCE_SQL = (
+    "WITH "
+    + RAW_EVENTS_SQL
+    + """, d AS (SELECT source, (ingest_us - us) / 1e6 AS delay FROM raw_events WHERE ingest_us IS NOT NULL)
+SELECT source, count(*) AS events, quantile_disc(delay, 0.5) AS median_delay,
+       count(*) FILTER (WHERE delay >= 3600) AS late_events, max(delay) AS max_delay
+FROM d GROUP BY source"""
+)
+
+LATE_ARRIVAL_HOURS_SQL = (
+    "WITH "
+    + RAW_EVENTS_SQL
+    + """SELECT road_id, hour_ts, count(*) AS events,
+       count(*) FILTER (WHERE ingest_us >= epoch_us(hour_ts) + 7200000000) AS late_events,
+       make_timestamp(max(ingest_us)) AS last_ingest
+FROM raw_events WHERE road_id IS NOT NULL AND ingest_us IS NOT NULL
+GROUP BY road_id, hour_ts HAVING count(*) FILTER (WHERE ingest_us >= epoch_us(hour_ts) + 7200000000) > 0"""
+)
+
+CONGESTION_EPISODES_SQL = (
+    _ROLLUP_SQL
+    + """, c AS (
+  SELECT road_id, hour_ts, avg_speed,
+         epoch_us(hour_ts) // 3600000000 - row_number() OVER (PARTITION BY road_id ORDER BY hour_ts) AS run
+  FROM rollup WHERE avg_speed < 20 AND NOT isnan(avg_speed)
+)
+SELECT road_id, min(hour_ts) AS start_hour, max(hour_ts) AS end_hour, CAST(count(*) AS INTEGER) AS hours,
+       min(avg_speed) AS min_speed
+FROM c GROUP BY road_id, run"""
+)
+
+SPEED_ANOMALY_FLAGS_SQL = (
+    _USABLE_SQL
+    + """, m AS (
+  SELECT road_id, dow, hod, quantile_disc(speed_kmh, 0.5) AS median_speed
+  FROM usable GROUP BY road_id, dow, hod HAVING count(*) >= 10
+), j AS (
+  SELECT u.event_id, u.road_id, u.ts, u.speed_kmh, u.dow, u.hod, m.median_speed,
+         abs(u.speed_kmh - m.median_speed) AS dev
+  FROM usable u JOIN m USING (road_id, dow, hod)
+), d AS (
+  SELECT road_id, dow, hod, quantile_disc(dev, 0.5) AS mad FROM j GROUP BY road_id, dow, hod
+)
+SELECT j.event_id, j.road_id, j.ts, j.speed_kmh, j.median_speed, d.mad
+FROM j JOIN d USING (road_id, dow, hod) WHERE j.dev > greatest(5 * d.mad, 10)"""
+)

@@ -47,3 +47,40 @@ def raw_view(events: DataFrame) -> DataFrame:
             "region_key": region_key("region"),
         }
     )
+
+
+# DuckDB forms of the event-time parse and the raw-event view, for
+# cross-checking the Spark plans: the same ISO-8601 grammar, rewritten to carry
+# an explicit zone, parsed to epoch microseconds and split into UTC fields.
+def instant_us_sql(col: str) -> str:
+    """DuckDB expression: epoch microseconds of ISO-8601 text, null when unparseable."""
+    return rf"""epoch_us(CASE WHEN regexp_full_match({col}, '\d{{4}}(-\d{{2}}(-\d{{2}}([T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?(Z|[+-]\d{{2}}:\d{{2}})?)?)?)?')
+      THEN try_cast(
+        (CASE length(regexp_extract({col}, '^(\d{{4}}(-\d{{2}}(-\d{{2}})?)?)', 1))
+           WHEN 4 THEN {col}[1:4] || '-01-01' WHEN 7 THEN {col}[1:7] || '-01' ELSE {col}[1:10] END)
+        || 'T' || coalesce(nullif(regexp_extract({col}, '[T ](\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?)', 1), ''), '00:00:00')
+        || coalesce(nullif(regexp_extract({col}, '\d(Z|[+-]\d{{2}}:\d{{2}})$', 1), ''), 'Z')
+        AS TIMESTAMPTZ) END)"""
+
+
+_WS = r"[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{85}]"
+REGION_KEY_SQL = (
+    rf"nullif(lower(replace(regexp_replace(region, '^{_WS}+|{_WS}+$', '', 'g'), 'İ', 'i' || chr(775))), '')"
+)
+
+RAW_EVENTS_SQL = f"""
+parsed_events AS (
+  SELECT e.*, {instant_us_sql("ts")} AS us, {instant_us_sql("ingest_ts")} AS ingest_us
+  FROM road_events e
+),
+raw_events AS (
+  SELECT *,
+    make_timestamp(us - (us % 3600000000)) AS hour_ts,
+    strftime(make_timestamp(us), '%Y-%m-%d') AS dt,
+    strftime(make_timestamp(us), '%H') AS hour,
+    CAST(((us % 86400000000) // 3600000000) AS INTEGER) AS hod,
+    isodow(make_timestamp(us)) AS dow,
+    {REGION_KEY_SQL} AS region_key
+  FROM parsed_events WHERE us IS NOT NULL
+)
+"""

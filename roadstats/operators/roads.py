@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.functions import timeparse as tp
+from roadstats.operators.events import RAW_EVENTS_SQL
 from roadstats.operators.rollup import known_road_rollup
 from roadstats.schemas import HOURLY_COLUMNS, ROAD_COLUMNS
 
@@ -158,3 +159,44 @@ def missing_road_hours(
         )
         .withColumn("hours_without_data", F.lit(total).cast("long") - F.col("hours_with_data"))
     )
+
+
+# DuckDB statements of the road joins, used to cross-check the Spark plans.
+_HOURLY_UTC = """hourly AS (
+  SELECT road_id, make_timestamp(epoch_us(hour_ts)) AS hour_ts, avg_speed, vehicle_count, congestion_index
+  FROM hourly_stats
+)"""
+
+ROAD_STATS_JOIN_SQL = f"""WITH {_HOURLY_UTC}
+SELECT h.road_id, r.name, r.latitude, r.longitude, h.hour_ts, h.avg_speed, h.vehicle_count, h.congestion_index
+FROM hourly h JOIN roads r ON h.road_id = r.road_id"""
+
+ORPHAN_STATS_SQL = f"""WITH {_HOURLY_UTC}
+SELECT * FROM hourly h WHERE NOT EXISTS (SELECT 1 FROM roads r WHERE r.road_id = h.road_id)"""
+
+ROAD_SUMMARY_SQL = """SELECT r.road_id, r.latitude, r.longitude,
+       avg(h.avg_speed) AS avg_speed, avg(h.congestion_index) AS congestion_index
+FROM roads r JOIN hourly_stats h ON h.road_id = r.road_id
+GROUP BY r.road_id, r.latitude, r.longitude"""
+
+SILENT_ROADS_SQL = """SELECT road_id, name, latitude, longitude FROM roads r
+WHERE NOT EXISTS (SELECT 1 FROM road_events e WHERE e.road_id = r.road_id)"""
+
+ORPHAN_EVENTS_SQL = """SELECT road_id, count(*) AS events, count(DISTINCT event_id) AS event_ids
+FROM road_events e WHERE NOT EXISTS (SELECT 1 FROM roads r WHERE r.road_id = e.road_id)
+GROUP BY road_id"""
+
+ROAD_HOUR_GRID_SQL = """SELECT r.road_id, g.hour_ts FROM roads r,
+  (SELECT unnest(generate_series(TIMESTAMP '2026-03-02 00:00:00', TIMESTAMP '2026-03-29 23:00:00',
+                                 INTERVAL 1 HOUR)) AS hour_ts) g"""
+
+MISSING_ROAD_HOURS_SQL = (
+    "WITH "
+    + RAW_EVENTS_SQL
+    + """, cells AS (
+  SELECT DISTINCT road_id, hour_ts FROM raw_events
+  WHERE hour_ts BETWEEN TIMESTAMP '2026-03-02 00:00:00' AND TIMESTAMP '2026-03-29 23:00:00'
+)
+SELECT r.road_id, count(c.hour_ts) AS hours_with_data, 672 - count(c.hour_ts) AS hours_without_data
+FROM roads r LEFT JOIN cells c ON c.road_id = r.road_id GROUP BY r.road_id"""
+)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadstats.functions import timeparse as tp
 from roadstats.functions.measures import congestion_index
-from roadstats.operators.events import with_event_time
+from roadstats.operators.events import RAW_EVENTS_SQL, with_event_time
 
 
 def hourly_rollup(events: DataFrame) -> DataFrame:
@@ -41,3 +41,19 @@ def hourly_rollup(events: DataFrame) -> DataFrame:
 def known_road_rollup(events: DataFrame) -> DataFrame:
     """The hourly rollup restricted to rows with a non-null road_id."""
     return hourly_rollup(events.where(F.col("road_id").isNotNull()))
+
+
+# DuckDB statement of the hourly rollup, used to cross-check the Spark plan.
+HOURLY_ROLLUP_SQL = (
+    "WITH "
+    + RAW_EVENTS_SQL
+    + """
+SELECT road_id, hour_ts, avg_speed, vehicle_count,
+       vehicle_count / nullif(avg_speed + 1, 0) AS congestion_index
+FROM (
+  SELECT road_id, hour_ts, avg(speed_kmh) AS avg_speed,
+         CAST(sum(coalesce(vehicle_count, 0)) AS BIGINT) AS vehicle_count
+  FROM raw_events GROUP BY road_id, hour_ts
+)
+"""
+)

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadstats.operators import analytics, approx, quality, reports, roads, rollup
+from roadstats.operators import analytics, approx, feeds, geo, quality, reports, roads, rollup
 from roadstats.operators.events import partition_keys
 from roadstats.sources.tables import (
     read_events,
+    read_feed_responses,
     read_hourly,
+    read_map_documents,
     read_road_updates,
     read_roads,
 )
@@ -203,3 +205,42 @@ def run_duplicate_road_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_seed_roads_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return roads.insert_missing(read_roads(spark, data_dir), read_road_updates(spark, data_dir))
+
+
+# --------------------------------------------------------------------- feeds
+
+
+def run_feed_response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.feed_response_triage(read_feed_responses(spark, data_dir))
+
+
+def run_canonicalize_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.canonicalize_payloads(read_feed_responses(spark, data_dir))
+
+
+def run_validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.validate_events(read_feed_responses(spark, data_dir))
+
+
+def run_feed_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.feed_quality_summary(read_feed_responses(spark, data_dir))
+
+
+# ----------------------------------------------------------------------- map
+
+
+def run_geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    summary = roads.road_summary(read_hourly(spark, data_dir), read_roads(spark, data_dir))
+    return geo.geojson_features(summary)
+
+
+def run_feature_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.feature_collection(run_geojson_features(spark, data_dir))
+
+
+def run_validate_geojson_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.validate_geojson_docs(read_map_documents(spark, data_dir))
+
+
+def run_map_document_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.map_document_audit(read_map_documents(spark, data_dir))
