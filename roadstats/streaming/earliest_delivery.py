@@ -1,0 +1,64 @@
+"""Per-event-id state of the streaming rollup, run on executors inside applyInPandasWithState.
+
+This module depends on pandas only and is shipped to executors by value, so
+the executors need no copy of this package installed.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+# hour_us of a delivery whose event time is unparseable: it contributes nothing.
+NO_HOUR = -1
+
+STATE_SCHEMA = (
+    "road_id string, hour_us long, speed double, has_speed int, nan_speed int, "
+    "vehicles long, ingest_rank long, tie long"
+)
+CONTRIBUTION_SCHEMA = (
+    "road_id string, hour_us long, sign int, speed double, has_speed int, nan_speed int, vehicles long"
+)
+_OUT = ["road_id", "hour_us", "sign", "speed", "has_speed", "nan_speed", "vehicles"]
+
+
+def _delivery(row) -> tuple:
+    return (
+        row["road_id"],
+        int(row["hour_us"]),
+        float(row["speed"]),
+        int(row["has_speed"]),
+        int(row["nan_speed"]),
+        int(row["vehicles"]),
+        int(row["ingest_rank"]),
+        int(row["tie"]),
+    )
+
+
+def keep_earliest(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Keep the delivery with the lowest (ingest rank, tie-break); emit signed contribution changes.
+
+    A first delivery emits +1 for its road-hour; a better later-arriving
+    delivery emits -1 for the held one and +1 for itself; any other emits
+    nothing.
+    """
+    rows = pd.concat(list(batches), ignore_index=True)
+    new = _delivery(rows.sort_values(["ingest_rank", "tie"], kind="stable").iloc[0])
+    out = []
+    if state.exists:
+        old = tuple(state.get)
+        if new[-2:] >= old[-2:]:
+            return
+        if old[1] != NO_HOUR:
+            out.append((old[0], old[1], -1, *old[2:6]))
+    if new[1] != NO_HOUR:
+        out.append((new[0], new[1], 1, *new[2:6]))
+    state.update(new)
+    if out:
+        yield pd.DataFrame(out, columns=_OUT)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
