@@ -20,20 +20,25 @@ def parse_json_text(text: Column | str) -> Column:
     return F.try_parse_json(_col(text))
 
 
-def is_strict_json(text: Column | str) -> Column:
-    """True when the whole text is one strict JSON value.
-
-    The parser already rejects NaN, Infinity and repeated keys but stops after
-    the first value. Parsing the text again inside an array and inside an
-    object makes any trailing text a syntax error in at least one of them.
+def parse_strict(text: Column | str) -> Column:
+    """Parse text that is exactly one strict JSON value to VARIANT; null otherwise.
+
+    The parser rejects NaN, Infinity and repeated keys but stops after the
+    first value. The text is parsed inside an array, which must then hold
+    exactly one element (the value), and inside an object, which rejects any
+    trailing text the array form would ignore. A JSON ``null`` gives a
+    VARIANT null, not SQL NULL.
     """
     t = _col(text)
-    return F.coalesce(
-        F.try_parse_json(t).isNotNull()
-        & F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))).isNotNull()
-        & F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}"))).isNotNull(),
-        F.lit(False),
-    )
+    elements = as_array(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
+    single = F.coalesce(F.size(elements) == 1, F.lit(False))
+    return F.when(single & in_object.isNotNull(), F.try_element_at(elements, F.lit(1)))
+
+
+def is_strict_json(text: Column | str) -> Column:
+    """True when the whole text is one strict JSON value."""
+    return parse_strict(text).isNotNull()
 
 
 def as_object(v: Column | str) -> Column:

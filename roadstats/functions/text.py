@@ -30,6 +30,10 @@ def region_key(region: Column | str) -> Column:
 
 
 def is_blank(text: Column | str) -> Column:
-    """True for null, empty or white-space-only text."""
+    """True for null, empty or white-space-only text.
+
+    An anchored full match stops at the first non-space character, so long
+    texts cost almost nothing.
+    """
     t = _col(text)
-    return t.isNull() | (strip_space(t) == "")
+    return t.isNull() | t.rlike(r"^\p{IsWhite_Space}*$")

@@ -32,21 +32,26 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_instant(text: Column | str) -> Column:
-    """Parse ISO-8601 text to a TIMESTAMP instant; null when not in the grammar."""
+    """Parse ISO-8601 text to a TIMESTAMP instant; null when not in the grammar.
+
+    One regular expression checks the grammar; the canonical form is then
+    built with plain string functions (the accepted shapes have fixed
+    lengths), so a row costs a single regex evaluation.
+    """
     t = _col(text)
-    date = F.regexp_extract(t, r"^(\d{4}(-\d{2}(-\d{2})?)?)", 1)
-    full_date = (
-        F.when(F.length(date) == 4, F.concat(date, F.lit("-01-01")))
-        .when(F.length(date) == 7, F.concat(date, F.lit("-01")))
-        .otherwise(date)
-    )
-    clock = F.regexp_extract(t, r"[T ](\d{2}:\d{2}:\d{2}(\.\d+)?)", 1)
-    zone = F.regexp_extract(t, r"\d(Z|[+-]\d{2}:\d{2})$", 1)
-    canonical = F.concat(
-        full_date,
+    n = F.length(t)
+    has_zone = (F.substring(t, -1, 1) == "Z") | F.substring(t, -6, 1).isin("+", "-")
+    date_time = F.concat(
+        F.substring(t, 1, 10),
         F.lit("T"),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
+        F.substring(t, 12, 64),
+        F.when(has_zone, F.lit("")).otherwise(F.lit("Z")),
+    )
+    canonical = (
+        F.when(n == 4, F.concat(t, F.lit("-01-01T00:00:00Z")))
+        .when(n == 7, F.concat(t, F.lit("-01T00:00:00Z")))
+        .when(n == 10, F.concat(t, F.lit("T00:00:00Z")))
+        .otherwise(date_time)
     )
     return F.when(t.rlike(ISO_INSTANT_PATTERN), canonical.try_cast("timestamp"))
 

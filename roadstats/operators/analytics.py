@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadstats.functions import timeparse as tp
 from roadstats.functions.measures import CONGESTION_THRESHOLD_KMH, is_congested, is_usable_speed
-from roadstats.operators.events import RAW_EVENTS_SQL, raw_view
+from roadstats.operators.events import RAW_EVENTS_SQL, with_event_time
 from roadstats.operators.rollup import known_road_rollup
 
 
@@ -33,18 +33,24 @@ def daily_top_congested_roads(events: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def _usable_raw(events: DataFrame, *extra: str) -> DataFrame:
-    cols = ["road_id", "ts", "speed_kmh", "region", *extra]
-    return raw_view(events.select(*dict.fromkeys(cols))).where(
-        F.col("road_id").isNotNull() & is_usable_speed("speed_kmh")
+def _usable(events: DataFrame, *extra: str) -> DataFrame:
+    """Rows with a road and a usable speed, with ``event_time`` (null when unparseable)."""
+    cols = ["road_id", "ts", "speed_kmh", *extra]
+    return with_event_time(
+        events.select(*dict.fromkeys(cols)).where(
+            F.col("road_id").isNotNull() & is_usable_speed("speed_kmh")
+        )
     )
 
 
 def road_peak_hours(events: DataFrame) -> DataFrame:
     """Per road: the UTC hour of day with the lowest mean speed, that speed, and the best hourly mean."""
-    by_hour = _usable_raw(events).groupBy(
-        "road_id", tp.utc_hour("event_time").alias("hod")
-    ).agg(F.avg("speed_kmh").alias("speed"))
+    by_hour = (
+        _usable(events)
+        .groupBy("road_id", tp.utc_hour("event_time").alias("hod"))
+        .agg(F.avg("speed_kmh").alias("speed"))
+        .where(F.col("hod").isNotNull())
+    )
     return by_hour.groupBy("road_id").agg(
         F.min(F.struct("speed", "hod")).alias("peak"),
         F.max("speed").alias("free_speed"),
@@ -82,14 +88,18 @@ def weekly_speed_change(
 
 def source_speed_agreement(events: DataFrame) -> DataFrame:
     """API against sensor mean speed per road and hour where both reported."""
-    raw = _usable_raw(events, "source")
+    raw = _usable(events, "source").where(F.col("source").isin("api", "sensor"))
     return (
         raw.groupBy("road_id", tp.hour_start("event_time").alias("hour_ts"))
         .agg(
             F.avg(F.when(F.col("source") == "api", F.col("speed_kmh"))).alias("api_speed"),
             F.avg(F.when(F.col("source") == "sensor", F.col("speed_kmh"))).alias("sensor_speed"),
         )
-        .where(F.col("api_speed").isNotNull() & F.col("sensor_speed").isNotNull())
+        .where(
+            F.col("hour_ts").isNotNull()
+            & F.col("api_speed").isNotNull()
+            & F.col("sensor_speed").isNotNull()
+        )
         .withColumn("diff", F.col("api_speed") - F.col("sensor_speed"))
     )
 
@@ -161,35 +171,70 @@ def congestion_episodes(
     ).drop("run")
 
 
+def _lower_median(hist: DataFrame, keys: list[str], value: str, count: str, name: str) -> DataFrame:
+    """Exact lower median per group from a (keys, value, count) histogram.
+
+    The lower median is the value at position ceil(n / 2) in ascending order:
+    the smallest value whose running count reaches it. The window runs over
+    histogram rows, at most one per distinct value in a group.
+    """
+    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    whole = Window.partitionBy(*keys)
+    ranked = hist.withColumn("_cum", F.sum(count).over(running)).withColumn(
+        "_n", F.sum(count).over(whole)
+    )
+    return (
+        ranked.where(F.col("_cum") >= F.ceil(F.col("_n") / 2))
+        .groupBy(*keys)
+        .agg(F.min(value).alias(name), F.first("_n").alias("n"))
+    )
+
+
 def speed_anomaly_flags(
     events: DataFrame, min_rows: int = 10, mad_factor: float = 5.0, floor_kmh: float = 10.0
 ) -> DataFrame:
     """Readings far from their road's usual speed at that hour of the week.
 
     Per road, ISO weekday and UTC hour: the lower median speed and the lower
-    median absolute deviation (both exact, via ``percentile_disc``). Groups
-    with fewer than ``min_rows`` readings are not judged. A reading is flagged
-    when |speed - median| > max(mad_factor * mad, floor_kmh).
+    median absolute deviation (MAD). Groups with fewer than ``min_rows``
+    readings are not judged. A reading is flagged when
+    |speed - median| > max(mad_factor * mad, floor_kmh).
+
+    Both medians are exact and come from a speed histogram per group, built
+    with map-side aggregation: its size is bounded by the distinct speeds of
+    a group, not by its row count, so a road carrying a large share of all
+    events does not gather its rows in one task. The readings are then joined
+    once with the per-group statistics.
     """
-    raw = _usable_raw(events, "event_id").select(
+    keys = ["road_id", "dow", "hod"]
+    rows = _usable(events, "event_id").select(
         "event_id", "road_id", "ts", "speed_kmh",
         tp.iso_weekday("event_time").alias("dow"),
         tp.utc_hour("event_time").alias("hod"),
     )
-    keys = ["road_id", "dow", "hod"]
-    medians = raw.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY speed_kmh)").alias("median_speed"),
-    ).where(F.col("n") >= min_rows)
-    judged = raw.join(medians, keys, "inner").withColumn(
-        "dev", F.abs(F.col("speed_kmh") - F.col("median_speed"))
+    hist = (
+        rows.groupBy(*keys, "speed_kmh")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .where(F.col("dow").isNotNull())
+    )
+    medians = _lower_median(hist, keys, "speed_kmh", "c", "median_speed").where(
+        F.col("n") >= min_rows
     )
-    mads = judged.groupBy(*keys).agg(
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY dev)").alias("mad")
+    devs = (
+        hist.join(medians.select(*keys, "median_speed"), keys, "inner")
+        .groupBy(*keys, F.abs(F.col("speed_kmh") - F.col("median_speed")).alias("dev"))
+        .agg(F.sum("c").alias("c"))
     )
+    mads = _lower_median(devs, keys, "dev", "c", "mad").drop("n")
+    stats = medians.join(mads, keys, "inner").drop("n")
     return (
-        judged.join(mads, keys, "inner")
-        .where(F.col("dev") > F.greatest(F.lit(mad_factor) * F.col("mad"), F.lit(floor_kmh)))
+        rows.join(stats, keys, "inner")
+        .where(
+            F.abs(F.col("speed_kmh") - F.col("median_speed"))
+            > F.greatest(F.lit(mad_factor) * F.col("mad"), F.lit(floor_kmh))
+        )
         .select("event_id", "road_id", "ts", "speed_kmh", "median_speed", "mad")
     )
 

@@ -32,6 +32,24 @@ def partition_keys(events: DataFrame) -> DataFrame:
     )
 
 
+def keyed_events(events: DataFrame) -> DataFrame:
+    """Events with ``event_time`` and raw partition values, unparseable rows kept.
+
+    Aggregations group on these keys and drop the null-time group afterwards
+    (``dt``, ``hour`` and ``event_time`` are null exactly when ``ts`` is
+    unparseable), which parses each row once instead of once for a filter
+    and again for the keys.
+    """
+    parsed = with_event_time(events)
+    return parsed.withColumns(
+        {
+            "dt": tp.utc_dt("event_time"),
+            "hour": tp.utc_hour_text("event_time"),
+            "region_key": region_key("region"),
+        }
+    )
+
+
 def raw_view(events: DataFrame) -> DataFrame:
     """Events as the raw table holds them.
 

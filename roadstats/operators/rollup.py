@@ -25,15 +25,18 @@ def hourly_rollup(events: DataFrame) -> DataFrame:
     ``congestion_index`` vehicles / (avg_speed + 1).
     """
     parsed = with_event_time(events.select("road_id", "ts", "speed_kmh", "vehicle_count"))
-    keyed = parsed.where(F.col("event_time").isNotNull()).select(
+    keyed = parsed.select(
         "road_id",
         tp.hour_start("event_time").alias("hour_ts"),
         "speed_kmh",
         F.coalesce(F.col("vehicle_count").cast("long"), F.lit(0)).alias("vehicles"),
     )
+    # The null hour_ts group holds the unparseable rows; dropping it after the
+    # aggregation parses every row once.
     return (
         keyed.groupBy("road_id", "hour_ts")
         .agg(F.avg("speed_kmh").alias("avg_speed"), F.sum("vehicles").alias("vehicle_count"))
+        .where(F.col("hour_ts").isNotNull())
         .withColumn("congestion_index", congestion_index("vehicle_count", "avg_speed"))
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstats.functions import timeparse as tp
+from roadstats.functions.checks import code_list
 from roadstats.functions.text import region_key
 from roadstats.operators import feeds, geo, quality, reports, roads
 from roadstats.operators.rollup import hourly_rollup
@@ -246,10 +247,7 @@ def refresh_checks(candidates: DataFrame, known_roads: DataFrame) -> DataFrame:
         (F.char_length("road_id") > quality.ROAD_ID_MAX_LENGTH, "length:road_id"),
         (c("road_id").isNotNull() & c("_known").isNull(), "unknown:road_id"),
     ]
-    codes = [F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for cond, code in checks]
-    return joined.select(
-        *HOURLY_COLUMNS, F.array_sort(F.array_compact(F.array(*codes))).alias("reasons")
-    )
+    return joined.select(*HOURLY_COLUMNS, code_list(checks).alias("reasons"))
 
 
 def refresh_hourly(
