@@ -9,7 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadstats.operators import analytics, approx, feeds, geo, quality, reports, roads, rollup
+from roadstats.operators import (
+    analytics,
+    approx,
+    feeds,
+    geo,
+    modeling,
+    quality,
+    reports,
+    roads,
+    rollup,
+)
+from roadstats.sources import feed_fetch
 from roadstats.operators.events import partition_keys
 from roadstats.sources.tables import (
     read_events,
@@ -244,3 +255,28 @@ def run_validate_geojson_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_map_document_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.map_document_audit(read_map_documents(spark, data_dir))
+
+
+# ------------------------------------------------------------------ modeling
+
+
+def run_speed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.speed_forecast(read_events(spark, data_dir))
+
+
+def run_road_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.road_profile_clusters(read_events(spark, data_dir))
+
+
+def run_road_hour_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.road_hour_gap_fill(
+        read_events(spark, data_dir), read_roads(spark, data_dir), PERIOD_START, PERIOD_END
+    )
+
+
+# --------------------------------------------------------------------- fetch
+
+
+def run_feed_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch again every endpoint that the stored responses were fetched from."""
+    return feed_fetch.fetch_endpoints(feed_fetch.endpoints_of(read_feed_responses(spark, data_dir)))
