@@ -49,3 +49,9 @@ def speed_percentiles_approx(events: DataFrame, accuracy: int = 10_000) -> DataF
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("speed_kmh", [0.5, 0.85], accuracy).alias("q"),
     ).select("road_id", "n", F.col("q")[0].alias("p50_speed"), F.col("q")[1].alias("p85_speed"))
+
+
+# DuckDB statement of the busiest roads; the Spark job counts exactly, so the
+# two agree row for row, ties included.
+BUSIEST_ROADS_SQL = """SELECT road_id, count(*) AS est_events FROM road_events
+WHERE road_id IS NOT NULL GROUP BY road_id ORDER BY est_events DESC, road_id ASC LIMIT 20"""

@@ -102,3 +102,14 @@ raw_events AS (
   FROM parsed_events WHERE us IS NOT NULL
 )
 """
+
+PARTITION_KEYS_SQL = f"""
+WITH parsed AS (
+  SELECT event_id, ts, region, {instant_us_sql("ts")} AS us FROM road_events
+)
+SELECT event_id, ts, region,
+       strftime(make_timestamp(us), '%Y-%m-%d') AS dt,
+       strftime(make_timestamp(us), '%H') AS hour,
+       {REGION_KEY_SQL} AS region_key
+FROM parsed
+"""

@@ -20,6 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def roads_from_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """A road dimension from literal (road_id, name, latitude, longitude) rows."""
+    return spark.createDataFrame(rows, TABLE_SCHEMAS["roads"])
+
+
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "road_events")
 
