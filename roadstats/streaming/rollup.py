@@ -68,7 +68,7 @@ def _batch_deltas(contrib: DataFrame) -> DataFrame:
         F.sum(s * F.col("nan_speed")).cast("long").alias("nan_speeds"),
         F.sum(s * F.col("vehicles")).cast("long").alias("vehicles"),
         F.sum(s).cast("long").alias("events"),
-    )
+    ).withColumn("dt", tp.utc_dt(F.timestamp_micros("hour_us")))
 
 
 def _figures(sums: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def _figures(sums: DataFrame) -> DataFrame:
 
 def _summed(deltas: DataFrame) -> DataFrame:
     return (
-        deltas.groupBy("road_id", "hour_us")
+        deltas.drop("dt", "batch").groupBy("road_id", "hour_us")
         .agg(*[F.sum(c).alias(c) for c in _DELTA_COLUMNS])
         .where(F.col("events") > 0)
     )
@@ -111,12 +111,17 @@ class HourlyRollupStream:
     def _write_batch(self, contrib: DataFrame, batch_id: int) -> None:
         deltas = _batch_deltas(contrib).persist()
         try:
-            deltas.write.mode("overwrite").parquet(f"{self.deltas_path}/batch={batch_id}")
+            deltas.write.mode("overwrite").partitionBy("dt").parquet(
+                f"{self.deltas_path}/batch={batch_id}"
+            )
             touched = deltas.select("road_id", "hour_us")
+            # Only the UTC dates this batch touched are read back: a short,
+            # bounded list that prunes every earlier batch's date folders.
+            dates = [r.dt for r in deltas.select("dt").distinct().collect()]
             current = _figures(
                 _summed(
                     self.spark.read.parquet(self.deltas_path)
-                    .where(F.col("batch") <= batch_id)
+                    .where(F.col("dt").isin(dates) & (F.col("batch") <= batch_id))
                     .join(touched, ["road_id", "hour_us"], "left_semi")
                 )
             )
