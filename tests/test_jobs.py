@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from roadstats.functions import timeparse as tp
 from roadstats.operators import feeds, maintenance, quality, roads
 from roadstats.operators.events import raw_view
 from roadstats.operators.rollup import hourly_rollup
@@ -108,7 +109,12 @@ def test_seed_roads_appends_only_new_ids_once(spark, data_root, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_raw_landing_round_trip(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
-    events = read_events(spark, data_dir)
+    # Two days of events plus every row whose time does not parse keep the
+    # number of partition folders (and the test's run time) small.
+    events = read_events(spark, data_dir).where(
+        F.col("ts").startswith("2026-03-09") | F.col("ts").startswith("2026-03-14")
+        | tp.parse_instant("ts").isNull()
+    )
     root = fresh_dir(spark, "test-landing")
     table = f"raw_{folder.replace('.', '')}_test"
     landed = storage.land_raw_events(spark, events, root, table)
