@@ -130,9 +130,15 @@ def land_raw_events(spark: SparkSession, events: DataFrame, root: str, table: st
 
 
 def run_raw_events_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the events and report landed rows per partition, read back by table name."""
+    """Land the events and report landed rows per partition.
+
+    The table is registered and refreshed by the landing; the counts read the
+    same folder by path, which lists it in one recursive pass instead of one
+    catalog lookup per partition.
+    """
     root = fresh_dir(spark, "raw-landing")
-    landed = land_raw_events(spark, read_events(spark, data_dir), root, _name(RAW_TABLE))
+    land_raw_events(spark, read_events(spark, data_dir), root, _name(RAW_TABLE))
+    landed = raw_store.read_raw(spark, f"{root.rstrip('/')}/{RAW_TABLE}")
     return landed.groupBy("dt", "hour", "region_key").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -162,7 +168,9 @@ def ingest_feed_batch(spark: SparkSession, responses: DataFrame, root: str, tabl
         checked.unpersist()
     raw_store.register_partitioned_table(spark, table, f"{root}/landed", LANDED_READING)
     raw_store.refresh_partitions(spark, table)
-    return spark.table(table).select(*LANDED_COLUMNS)
+    # The registered table and this scan read the same folder; one recursive
+    # listing by path is cheaper than one catalog lookup per partition.
+    return raw_store.read_raw(spark, f"{root}/landed", LANDED_READING).select(*LANDED_COLUMNS)
 
 
 def run_feed_ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:

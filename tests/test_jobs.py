@@ -203,3 +203,11 @@ def test_catalog_setup_declares_partitioning(spark, sf001):
     parts = sorted(r.column_name for r in out if r.table_name == "raw_events" and r.is_partition)
     assert parts == ["dt", "hour", "region_key"]
     assert {r.table_name for r in out} == {"raw_events", "roads", "hourly_stats"}
+
+
+def test_landed_feed_table_reads_back_by_name(spark, odd):
+    root = fresh_dir(spark, "test-ingest-name")
+    responses = read_feed_responses(spark, odd)
+    by_path = storage.ingest_feed_batch(spark, responses, root, "landed_by_name_test")
+    by_name = spark.table("landed_by_name_test").select(*by_path.columns)
+    assert_same_rows(by_name.collect(), by_path.collect())
