@@ -6,20 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
-# Text that reads as a plain decimal number: optional sign, digits, optional fraction.
-_DECIMAL_TEXT = r"^[+-]?(\d+(\.\d+)?|\.\d+)$"
-_INTEGER_TEXT = r"^[+-]?\d+$"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_json_text(text: Column | str) -> Column:
-    """Parse JSON text to VARIANT; null when the text is not valid JSON."""
-    return F.try_parse_json(_col(text))
-
-
 def parse_strict(text: Column | str) -> Column:
     """Parse text that is exactly one strict JSON value to VARIANT; null otherwise.
 
@@ -72,40 +64,12 @@ def variant_double(v: Column | str) -> Column:
     return F.try_variant_get(_col(v), "$", "double")
 
 
-def json_text_value(v: Column | str, type_name: Column) -> Column:
-    """A string's value, any other JSON value as JSON text, null for absent or null."""
-    value = _col(v)
-    return (
-        F.when(value.isNull() | (type_name == "VOID"), F.lit(None).cast("string"))
-        .when(type_name == "STRING", variant_string(value))
-        .otherwise(F.to_json(value))
-    )
-
-
-def json_number_value(v: Column | str, type_name: Column) -> Column:
-    """A JSON number, or a string reading as a decimal number, as DOUBLE; else null."""
-    value = _col(v)
-    text = variant_string(value)
-    return F.when(type_is_number(type_name), variant_double(value)).when(
-        type_is_string(type_name) & text.rlike(_DECIMAL_TEXT), text.try_cast("double")
-    )
-
-
 def is_whole_number(v: Column | str, type_name: Column) -> Column:
     """A JSON number with no fractional part."""
     d = variant_double(_col(v))
     return type_is_number(type_name) & (d == F.floor(d)) & ~F.isnan(d)
 
 
-def json_integer_value(v: Column | str, type_name: Column) -> Column:
-    """A whole JSON number, or a string of optional sign and digits, as INT; else null."""
-    value = _col(v)
-    text = variant_string(value)
-    return F.when(is_whole_number(value, type_name), variant_double(value).try_cast("int")).when(
-        type_is_string(type_name) & text.rlike(_INTEGER_TEXT), text.try_cast("int")
-    )
-
-
 def ascii_json(text: Column | str) -> Column:
     """Escape every non-ASCII character of JSON text as \\uXXXX (surrogate pairs above U+FFFF)."""
 
