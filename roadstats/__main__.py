@@ -2,7 +2,7 @@
 
 ``<job>`` is the name of any ``run_<job>`` function in ``roadstats.plans``;
 ``python -m roadstats --list`` prints them. The result is written as Parquet
-to ``--out`` (replacing it) or its first rows are printed.
+to ``--out`` (a folder that must not exist yet) or its first rows are printed.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="roadstats", description=__doc__)
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("data_dir", nargs="?", help="folder holding the project's Parquet tables")
-    parser.add_argument("--out", help="write the result as Parquet to this folder")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", help="Spark master, for example local[8]")
     parser.add_argument("--list", action="store_true", help="list the available jobs")
@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master, app_name=f"roadstats-{args.job}")
     result = jobs[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -314,8 +314,9 @@ def run_hourly_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_road_map(spark: SparkSession, hourly: DataFrame, known_roads: DataFrame, path: str) -> DataFrame:
     """Build, validate and write the road map; nothing is written when validation fails.
 
-    Returns the per-road features. The document is persisted so validation
-    and writing read the same single row.
+    The document goes to a new version folder under ``path`` (the newest is
+    the current map). Returns the per-road features. The document is
+    persisted so validation and writing read the same single row.
     """
     features = geo.geojson_features(roads.road_summary(hourly, known_roads))
     document = geo.feature_collection(features).persist(StorageLevel.MEMORY_AND_DISK)

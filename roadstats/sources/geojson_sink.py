@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from roadstats.sources.staged import new_version_path
 
-def write_document(document: DataFrame, path: str, column: str = "geojson") -> None:
-    """Write a one-row document as a single text file inside folder ``path``.
 
-    A rerun replaces the earlier file. The document is one row, so the single
-    output partition holds exactly one file.
+def write_document(document: DataFrame, path: str, column: str = "geojson") -> str:
+    """Write a one-row document as a single text file in a new version folder under ``path``.
+
+    Each export adds ``<path>/v<time>-<id>/part-*.txt``; the newest version is
+    the current map. Earlier exports are left in place, so nothing a reader
+    may hold is deleted. Returns the version folder.
     """
-    document.select(column).coalesce(1).write.mode("overwrite").text(path)
+    location = new_version_path(path)
+    document.select(column).coalesce(1).write.mode("errorifexists").text(location)
+    return location

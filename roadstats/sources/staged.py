@@ -16,9 +16,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def new_version_path(root: str, table: str) -> str:
+def new_version_path(root: str, table: str = "") -> str:
+    """A new, unused folder ``<root>/<table>/v<UTC time>-<id>`` (no table level when empty)."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{root.rstrip('/')}/{table.replace('.', '__')}/v{stamp}-{uuid.uuid4().hex[:8]}"
+    parent = root.rstrip("/") + (f"/{table.replace('.', '__')}" if table else "")
+    return f"{parent}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def switch_table(spark: SparkSession, table: str, location: str, fmt: str = "parquet") -> None:
@@ -57,3 +59,29 @@ def replace_tables(
     staged = {table: write_version(df, root, table, fmt) for table, df in changes.items()}
     for table, location in staged.items():
         switch_table(spark, table, location, fmt)
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a completed Spark write already produced ``folder`` (its success marker exists)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.format("text").load(f"{folder.rstrip('/')}/_SUCCESS").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
+def write_once(df: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` to ``folder`` unless a completed write of it exists already.
+
+    Streaming micro-batches are replayed after a restart with the same
+    content; a replay of a batch whose output was committed is skipped, so
+    nothing is written twice and nothing is deleted.
+    """
+    if is_committed(df.sparkSession, folder):
+        return
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadstats.functions import timeparse as tp
 from roadstats.operators import feeds
+from roadstats.sources.staged import write_once
 
 
 def health_facts(responses: DataFrame) -> DataFrame:
@@ -44,14 +45,14 @@ def health_counts(facts: DataFrame) -> DataFrame:
 
 
 class FeedHealthStream:
-    """Streaming aggregation in update mode; each batch's updated rows go to ``<root>/updates/batch=<id>``."""
+    """Streaming aggregation in update mode; each batch's updated rows go to ``<root>/updates/batch=<id>`` once."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def _write_batch(self, updated: DataFrame, batch_id: int) -> None:
-        updated.write.mode("overwrite").parquet(f"{self.root}/updates/batch={batch_id}")
+        write_once(updated, f"{self.root}/updates/batch={batch_id}")
 
     def start(self, responses: DataFrame, available_now: bool = False, trigger_seconds: int = 60) -> StreamingQuery:
         writer = (

@@ -8,10 +8,11 @@ a first delivery emits an addition only. Late events are never dropped: they
 simply add to their own hour.
 
 Each micro-batch's contributions are summed per road and hour and written to
-``<root>/deltas/batch=<id>``; a replayed batch rewrites the same folder with
-the same rows, so restarts never double count. The rollup is the sum of all
+``<root>/deltas/batch=<id>`` once; a replay of a committed batch writes
+nothing, so restarts never double count. The rollup is the sum of all
 deltas per road and hour; alerts are re-evaluated for the road-hours a batch
-touched and written to ``<root>/alerts/batch=<id>``.
+touched and written to ``<root>/alerts/batch=<id>``. A replayed batch whose
+folders were already committed is skipped.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from roadstats.functions.measures import CONGESTION_THRESHOLD_KMH, congestion_in
 from roadstats.operators.quality import delivery_tiebreak
 from roadstats.streaming import earliest_delivery
 from roadstats.streaming.earliest_delivery import NO_HOUR
+from roadstats.sources.staged import write_once
 
 LATEST = 2**63 - 1
 _DELTA_COLUMNS = ["speed_sum", "speeds", "nan_speeds", "vehicles", "events"]
@@ -111,9 +113,7 @@ class HourlyRollupStream:
     def _write_batch(self, contrib: DataFrame, batch_id: int) -> None:
         deltas = _batch_deltas(contrib).persist()
         try:
-            deltas.write.mode("overwrite").partitionBy("dt").parquet(
-                f"{self.deltas_path}/batch={batch_id}"
-            )
+            write_once(deltas, f"{self.deltas_path}/batch={batch_id}", ("dt",))
             touched = deltas.select("road_id", "hour_us")
             # Only the UTC dates this batch touched are read back: a short,
             # bounded list that prunes every earlier batch's date folders.
@@ -128,10 +128,11 @@ class HourlyRollupStream:
             status = touched.withColumn("hour_ts", F.timestamp_micros("hour_us")).join(
                 current, ["road_id", "hour_ts"], "left"
             ).where(F.col("road_id").isNotNull())
-            status.select(
+            alerts = status.select(
                 "road_id", "hour_ts", "avg_speed", "vehicle_count",
                 is_congested("avg_speed", self.threshold).alias("congested"),
-            ).write.mode("overwrite").parquet(f"{self.alerts_path}/batch={batch_id}")
+            )
+            write_once(alerts, f"{self.alerts_path}/batch={batch_id}")
         finally:
             deltas.unpersist()
 

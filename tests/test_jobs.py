@@ -190,7 +190,9 @@ def test_refresh_job_keeps_valid_known_rows(spark, sf001):
 def test_map_export_writes_one_valid_ascii_file(spark, sf001):
     path = f"{fresh_dir(spark, 'test-map')}/roads.geojson"
     features = storage.export_road_map(spark, read_hourly(spark, sf001), read_roads(spark, sf001), path)
-    local = path.replace("file:", "")
+    versions = os.listdir(path.replace("file:", ""))
+    assert len(versions) == 1
+    local = os.path.join(path.replace("file:", ""), versions[0])
     files = [f for f in os.listdir(local) if f.startswith("part-")]
     assert len(files) == 1
     text = open(os.path.join(local, files[0]), encoding="ascii").read().strip()
