@@ -9,6 +9,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
@@ -25,28 +26,42 @@ CONTRIBUTION_SCHEMA = (
 _OUT = ["road_id", "hour_us", "sign", "speed", "has_speed", "nan_speed", "vehicles"]
 
 
-def _delivery(row) -> tuple:
+def _delivery(pdf: pd.DataFrame, i: int) -> tuple:
+    road = pdf["road_id"].iat[i]
     return (
-        row["road_id"],
-        int(row["hour_us"]),
-        float(row["speed"]),
-        int(row["has_speed"]),
-        int(row["nan_speed"]),
-        int(row["vehicles"]),
-        int(row["ingest_rank"]),
-        int(row["tie"]),
+        None if road is None or road != road else road,
+        int(pdf["hour_us"].iat[i]),
+        float(pdf["speed"].iat[i]),
+        int(pdf["has_speed"].iat[i]),
+        int(pdf["nan_speed"].iat[i]),
+        int(pdf["vehicles"].iat[i]),
+        int(pdf["ingest_rank"].iat[i]),
+        int(pdf["tie"].iat[i]),
     )
 
 
+def _best_in(pdf: pd.DataFrame) -> tuple:
+    if len(pdf) == 1:
+        return _delivery(pdf, 0)
+    order = np.lexsort((pdf["tie"].to_numpy(), pdf["ingest_rank"].to_numpy()))
+    return _delivery(pdf, int(order[0]))
+
+
 def keep_earliest(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Keep the delivery with the lowest (ingest rank, tie-break); emit signed contribution changes.
 
     A first delivery emits +1 for its road-hour; a better later-arriving
     delivery emits -1 for the held one and +1 for itself; any other emits
-    nothing.
+    nothing. Plain tuples and column access keep the per-key cost low.
     """
-    rows = pd.concat(list(batches), ignore_index=True)
-    new = _delivery(rows.sort_values(["ingest_rank", "tie"], kind="stable").iloc[0])
+    new = None
+    for pdf in batches:
+        if len(pdf):
+            candidate = _best_in(pdf)
+            if new is None or candidate[-2:] < new[-2:]:
+                new = candidate
+    if new is None:
+        return
     out = []
     if state.exists:
         old = tuple(state.get)
@@ -58,7 +73,7 @@ def keep_earliest(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterato
         out.append((new[0], new[1], 1, *new[2:6]))
     state.update(new)
     if out:
-        yield pd.DataFrame(out, columns=_OUT)
+        yield pd.DataFrame({name: [row[i] for row in out] for i, name in enumerate(_OUT)})
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
