@@ -19,7 +19,8 @@ def build_session(
     Adaptive execution coalesces small shuffle partitions and splits skewed
     ones (a single busy road can carry a large share of all events), and the
     session time zone is pinned to UTC so that any timestamp rendering agrees
-    with the UTC arithmetic the jobs use.
+    with the UTC arithmetic the jobs use. Streaming state lives in RocksDB,
+    which keeps large state (one entry per event id) off the JVM heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,6 +33,10 @@ def build_session(
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
