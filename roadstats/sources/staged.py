@@ -85,3 +85,14 @@ def write_once(df: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
+
+
+def is_committed_any(spark: SparkSession, folder: str) -> bool:
+    """Whether any completed write exists below ``folder`` (a success marker one level down)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.format("text").load(f"{folder.rstrip('/')}/*/_SUCCESS").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False

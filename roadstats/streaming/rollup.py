@@ -12,7 +12,8 @@ Each micro-batch's contributions are summed per road and hour and written to
 nothing, so restarts never double count. The rollup is the sum of all
 deltas per road and hour; alerts are re-evaluated for the road-hours a batch
 touched and written to ``<root>/alerts/batch=<id>``. A replayed batch whose
-folders were already committed is skipped.
+folders were already committed is skipped. ``compact`` folds committed
+batches into a snapshot so that reads stay proportional to recent batches.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from roadstats.functions.measures import CONGESTION_THRESHOLD_KMH, congestion_in
 from roadstats.operators.quality import delivery_tiebreak
 from roadstats.streaming import earliest_delivery
 from roadstats.streaming.earliest_delivery import NO_HOUR
-from roadstats.sources.staged import write_once
+from roadstats.sources.staged import is_committed_any, write_once
 
 LATEST = 2**63 - 1
 _DELTA_COLUMNS = ["speed_sum", "speeds", "nan_speeds", "vehicles", "events"]
@@ -88,7 +89,7 @@ def _figures(sums: DataFrame) -> DataFrame:
 
 def _summed(deltas: DataFrame) -> DataFrame:
     return (
-        deltas.drop("dt", "batch").groupBy("road_id", "hour_us")
+        deltas.drop("dt", "batch", "upto").groupBy("road_id", "hour_us")
         .agg(*[F.sum(c).alias(c) for c in _DELTA_COLUMNS])
         .where(F.col("events") > 0)
     )
@@ -110,6 +111,53 @@ class HourlyRollupStream:
     def alerts_path(self) -> str:
         return f"{self.root}/alerts"
 
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.root}/snapshots"
+
+    def _snapshot_upto(self, limit: int | None) -> int | None:
+        """Newest committed snapshot covering batches up to ``limit`` (any when None)."""
+        if not is_committed_any(self.spark, self.snapshots_path):
+            return None
+        snaps = self.spark.read.parquet(self.snapshots_path).select("upto").distinct()
+        if limit is not None:
+            snaps = snaps.where(F.col("upto") <= limit)
+        return snaps.agg(F.max("upto")).first()[0]
+
+    def _history(self, upto_batch: int | None = None, dates: list[str] | None = None) -> DataFrame:
+        """Summable rows for batches up to ``upto_batch``: a snapshot plus the deltas after it."""
+        columns = ["road_id", "hour_us", *_DELTA_COLUMNS]
+        snap = self._snapshot_upto(upto_batch)
+        deltas = self.spark.read.parquet(self.deltas_path)
+        if upto_batch is not None:
+            deltas = deltas.where(F.col("batch") <= upto_batch)
+        if dates is not None:
+            deltas = deltas.where(F.col("dt").isin(dates))
+        if snap is None:
+            return deltas.select(*columns)
+        base = self.spark.read.parquet(self.snapshots_path).where(F.col("upto") == snap)
+        if dates is not None:
+            base = base.where(F.col("dt").isin(dates))
+        return base.select(*columns).unionByName(
+            deltas.where(F.col("batch") > snap).select(*columns)
+        )
+
+    def compact(self) -> int | None:
+        """Fold every committed batch into a snapshot; returns the last batch folded in.
+
+        Views and per-batch re-evaluation then read the newest snapshot plus
+        the batches after it instead of every batch since the start. Older
+        snapshots and batch folders are left in place for readers holding them.
+        """
+        if not is_committed_any(self.spark, self.deltas_path):
+            return None
+        upto = self.spark.read.parquet(self.deltas_path).agg(F.max("batch")).first()[0]
+        folded = _summed(self._history(upto)).withColumn(
+            "dt", tp.utc_dt(F.timestamp_micros("hour_us"))
+        )
+        write_once(folded, f"{self.snapshots_path}/upto={upto}", ("dt",))
+        return upto
+
     def _write_batch(self, contrib: DataFrame, batch_id: int) -> None:
         deltas = _batch_deltas(contrib).persist()
         try:
@@ -120,9 +168,7 @@ class HourlyRollupStream:
             dates = [r.dt for r in deltas.select("dt").distinct().collect()]
             current = _figures(
                 _summed(
-                    self.spark.read.parquet(self.deltas_path)
-                    .where(F.col("dt").isin(dates) & (F.col("batch") <= batch_id))
-                    .join(touched, ["road_id", "hour_us"], "left_semi")
+                    self._history(batch_id, dates).join(touched, ["road_id", "hour_us"], "left_semi")
                 )
             )
             status = touched.withColumn("hour_ts", F.timestamp_micros("hour_us")).join(
@@ -154,7 +200,7 @@ class HourlyRollupStream:
 
     def rollup(self) -> DataFrame:
         """The current hourly rollup: one row per road and UTC hour."""
-        return _figures(_summed(self.spark.read.parquet(self.deltas_path)))
+        return _figures(_summed(self._history()))
 
     def alerts(self) -> DataFrame:
         """Road-hours whose latest evaluation is congested."""
