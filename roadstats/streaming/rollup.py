@@ -115,6 +115,10 @@ class HourlyRollupStream:
     def snapshots_path(self) -> str:
         return f"{self.root}/snapshots"
 
+    @property
+    def alert_snapshots_path(self) -> str:
+        return f"{self.root}/alert_snapshots"
+
     def _snapshot_upto(self, limit: int | None) -> int | None:
         """Newest committed snapshot covering batches up to ``limit`` (any when None)."""
         if not is_committed_any(self.spark, self.snapshots_path):
@@ -156,6 +160,9 @@ class HourlyRollupStream:
             "dt", tp.utc_dt(F.timestamp_micros("hour_us"))
         )
         write_once(folded, f"{self.snapshots_path}/upto={upto}", ("dt",))
+        if is_committed_any(self.spark, self.alerts_path):
+            latest = self._latest_alerts(upto).withColumn("batch", F.lit(upto).cast("int"))
+            write_once(latest, f"{self.alert_snapshots_path}/upto={upto}")
         return upto
 
     def _write_batch(self, contrib: DataFrame, batch_id: int) -> None:
@@ -202,12 +209,32 @@ class HourlyRollupStream:
         """The current hourly rollup: one row per road and UTC hour."""
         return _figures(_summed(self._history()))
 
+    def _latest_alerts(self, upto_batch: int | None = None) -> DataFrame:
+        """Latest evaluation per road-hour: the newest alert snapshot plus later batches."""
+        columns = ["road_id", "hour_ts", "avg_speed", "vehicle_count", "congested", "batch"]
+        batches = self.spark.read.parquet(self.alerts_path)
+        if upto_batch is not None:
+            batches = batches.where(F.col("batch") <= upto_batch)
+        rows = batches.select(*columns)
+        if is_committed_any(self.spark, self.alert_snapshots_path):
+            snaps = self.spark.read.parquet(self.alert_snapshots_path)
+            if upto_batch is not None:
+                snaps = snaps.where(F.col("upto") <= upto_batch)
+            newest = snaps.agg(F.max("upto")).first()[0]
+            if newest is not None:
+                base = snaps.where(F.col("upto") == newest).select(*columns)
+                rows = base.unionByName(batches.where(F.col("batch") > newest).select(*columns))
+        latest = Window.partitionBy("road_id", "hour_ts").orderBy(F.desc("batch"))
+        return (
+            rows.withColumn("_n", F.row_number().over(latest))
+            .where(F.col("_n") == 1)
+            .select("road_id", "hour_ts", "avg_speed", "vehicle_count", "congested")
+        )
+
     def alerts(self) -> DataFrame:
         """Road-hours whose latest evaluation is congested."""
-        latest = Window.partitionBy("road_id", "hour_ts").orderBy(F.desc("batch"))
         return (
-            self.spark.read.parquet(self.alerts_path)
-            .withColumn("_n", F.row_number().over(latest))
-            .where((F.col("_n") == 1) & F.col("congested"))
+            self._latest_alerts()
+            .where(F.col("congested"))
             .select("road_id", "hour_ts", "avg_speed", "vehicle_count")
         )
