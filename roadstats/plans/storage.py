@@ -116,14 +116,14 @@ def land_raw_events(spark: SparkSession, events: DataFrame, root: str, table: st
         tp.utc_dt(event_time).alias("dt"),
         tp.utc_hour_text(event_time).alias("hour"),
         region_key("region").alias("region_key"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        keyed.where(F.col("dt").isNull()).select(*EVENT_COLUMNS).write.mode("append").json(
-            f"{root}/quarantine/unparseable_ts"
-        )
-        raw_store.write_partitioned_json(keyed.where(F.col("dt").isNotNull()), f"{root}/{RAW_TABLE}")
-    finally:
-        keyed.unpersist()
+    )
+    # Two passes over the source rather than a persisted copy of every event:
+    # the quarantine is a small filter, and re-reading columnar input costs
+    # less than materialising the whole input on executor disks.
+    keyed.where(F.col("dt").isNull()).select(*EVENT_COLUMNS).write.mode("append").json(
+        f"{root}/quarantine/unparseable_ts"
+    )
+    raw_store.write_partitioned_json(keyed.where(F.col("dt").isNotNull()), f"{root}/{RAW_TABLE}")
     raw_store.register_partitioned_table(spark, table, f"{root}/{RAW_TABLE}")
     raw_store.refresh_partitions(spark, table)
     return spark.table(table)
