@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadstats.functions import timeparse as tp
 from roadstats.functions.measures import CONGESTION_THRESHOLD_KMH, is_congested, is_usable_speed
-from roadstats.operators.events import RAW_EVENTS_SQL, with_event_time
+from roadstats.operators.events import RAW_EVENTS_SQL, drop_unparsed, parsed_rows, with_event_time
 from roadstats.operators.rollup import known_road_rollup
 
 
@@ -45,11 +45,10 @@ def _usable(events: DataFrame, *extra: str) -> DataFrame:
 
 def road_peak_hours(events: DataFrame) -> DataFrame:
     """Per road: the UTC hour of day with the lowest mean speed, that speed, and the best hourly mean."""
-    by_hour = (
+    by_hour = drop_unparsed(
         _usable(events)
         .groupBy("road_id", tp.utc_hour("event_time").alias("hod"))
-        .agg(F.avg("speed_kmh").alias("speed"))
-        .where(F.col("hod").isNotNull())
+        .agg(F.avg("speed_kmh").alias("speed"), parsed_rows())
     )
     return by_hour.groupBy("road_id").agg(
         F.min(F.struct("speed", "hod")).alias("peak"),
@@ -90,16 +89,14 @@ def source_speed_agreement(events: DataFrame) -> DataFrame:
     """API against sensor mean speed per road and hour where both reported."""
     raw = _usable(events, "source").where(F.col("source").isin("api", "sensor"))
     return (
-        raw.groupBy("road_id", tp.hour_start("event_time").alias("hour_ts"))
-        .agg(
-            F.avg(F.when(F.col("source") == "api", F.col("speed_kmh"))).alias("api_speed"),
-            F.avg(F.when(F.col("source") == "sensor", F.col("speed_kmh"))).alias("sensor_speed"),
-        )
-        .where(
-            F.col("hour_ts").isNotNull()
-            & F.col("api_speed").isNotNull()
-            & F.col("sensor_speed").isNotNull()
+        drop_unparsed(
+            raw.groupBy("road_id", tp.hour_start("event_time").alias("hour_ts")).agg(
+                F.avg(F.when(F.col("source") == "api", F.col("speed_kmh"))).alias("api_speed"),
+                F.avg(F.when(F.col("source") == "sensor", F.col("speed_kmh"))).alias("sensor_speed"),
+                parsed_rows(),
+            )
         )
+        .where(F.col("api_speed").isNotNull() & F.col("sensor_speed").isNotNull())
         .withColumn("diff", F.col("api_speed") - F.col("sensor_speed"))
     )
 
@@ -214,10 +211,8 @@ def speed_anomaly_flags(
         tp.iso_weekday("event_time").alias("dow"),
         tp.utc_hour("event_time").alias("hod"),
     )
-    hist = (
-        rows.groupBy(*keys, "speed_kmh")
-        .agg(F.count(F.lit(1)).alias("c"))
-        .where(F.col("dow").isNotNull())
+    hist = drop_unparsed(
+        rows.groupBy(*keys, "speed_kmh").agg(F.count(F.lit(1)).alias("c"), parsed_rows("dow"))
     )
     medians = _lower_median(hist, keys, "speed_kmh", "c", "median_speed").where(
         F.col("n") >= min_rows

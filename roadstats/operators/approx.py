@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.functions.measures import is_usable_speed
-from roadstats.operators.events import keyed_events
+from roadstats.operators.events import drop_unparsed, keyed_events, parsed_rows
 
 
 def busiest_roads_approx(events: DataFrame, k: int = 20) -> DataFrame:
@@ -28,13 +28,12 @@ def busiest_roads_approx(events: DataFrame, k: int = 20) -> DataFrame:
 def distinct_roads_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact events and HyperLogLog++ distinct-road estimate per UTC date."""
     raw = keyed_events(events.select("road_id", "ts", "region"))
-    return (
-        raw.groupBy("dt")
-        .agg(
+    return drop_unparsed(
+        raw.groupBy("dt").agg(
             F.count(F.lit(1)).alias("events"),
             F.approx_count_distinct("road_id", rsd).alias("roads_estimate"),
+            parsed_rows(),
         )
-        .where(F.col("dt").isNotNull())
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.functions import timeparse as tp
@@ -50,6 +50,24 @@ def keyed_events(events: DataFrame) -> DataFrame:
     )
 
 
+def parsed_rows(key: str = "event_time") -> Column:
+    """Aggregate: rows of the group whose parse-derived ``key`` is not null.
+
+    Filtering ``parsed_rows(...) > 0`` after an aggregation drops the group of
+    unparseable rows. A filter on the grouping key itself would be pushed
+    below the aggregate by the optimizer and parse every row a second time;
+    a filter on an aggregate result stays above it.
+    """
+    return F.count(key).alias(PARSED)
+
+
+PARSED = "_parsed_rows"
+
+
+def drop_unparsed(df: DataFrame) -> DataFrame:
+    return df.where(F.col(PARSED) > 0).drop(PARSED)
+
+
 def raw_view(events: DataFrame) -> DataFrame:
     """Events as the raw table holds them.
 

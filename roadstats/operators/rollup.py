@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadstats.functions import timeparse as tp
 from roadstats.functions.measures import congestion_index
-from roadstats.operators.events import RAW_EVENTS_SQL, with_event_time
+from roadstats.operators.events import RAW_EVENTS_SQL, drop_unparsed, parsed_rows, with_event_time
 
 
 def hourly_rollup(events: DataFrame) -> DataFrame:
@@ -33,11 +33,13 @@ def hourly_rollup(events: DataFrame) -> DataFrame:
     )
     # The null hour_ts group holds the unparseable rows; dropping it after the
     # aggregation parses every row once.
-    return (
-        keyed.groupBy("road_id", "hour_ts")
-        .agg(F.avg("speed_kmh").alias("avg_speed"), F.sum("vehicles").alias("vehicle_count"))
-        .where(F.col("hour_ts").isNotNull())
-        .withColumn("congestion_index", congestion_index("vehicle_count", "avg_speed"))
+    aggregated = keyed.groupBy("road_id", "hour_ts").agg(
+        F.avg("speed_kmh").alias("avg_speed"),
+        F.sum("vehicles").alias("vehicle_count"),
+        parsed_rows("hour_ts"),
+    )
+    return drop_unparsed(aggregated).withColumn(
+        "congestion_index", congestion_index("vehicle_count", "avg_speed")
     )
 
 
