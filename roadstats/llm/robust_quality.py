@@ -102,7 +102,7 @@ def _with_groups(vectors: DataFrame, min_group: int) -> DataFrame:
         .otherwise("all")
         .alias("__group"),
     )
-    return vectors.join(names, ["__lang", "__source"], "left")
+    return vectors.join(written(names, "groups"), ["__lang", "__source"], "left")
 
 
 def _distance(p: int) -> list[dict[str, Column]]:
