@@ -64,12 +64,6 @@ def variant_double(v: Column | str) -> Column:
     return F.try_variant_get(_col(v), "$", "double")
 
 
-def is_whole_number(v: Column | str, type_name: Column) -> Column:
-    """A JSON number with no fractional part."""
-    d = variant_double(_col(v))
-    return type_is_number(type_name) & (d == F.floor(d)) & ~F.isnan(d)
-
-
 def ascii_json(text: Column | str) -> Column:
     """Escape every non-ASCII character of JSON text as \\uXXXX (surrogate pairs above U+FFFF)."""
 

@@ -18,10 +18,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_INSTANT_PATTERN = (
-    r"^\d{4}(-\d{2}(-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?)?)?$"
+    r"^\d{4}(-\d{2}(-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?)?)?\z"
 )
 # A strict wire timestamp: full date, 'T', time, optional fraction, mandatory zone.
-WIRE_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+WIRE_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -44,7 +44,7 @@ def parse_instant(text: Column | str) -> Column:
     date_time = F.concat(
         F.substring(t, 1, 10),
         F.lit("T"),
-        F.substring(t, 12, 64),
+        F.substring(t, F.lit(12), n),
         F.when(has_zone, F.lit("")).otherwise(F.lit("Z")),
     )
     canonical = (

@@ -286,12 +286,18 @@ def refresh_hourly(
     finally:
         checked.unpersist()
     jdbc.write_jdbc(jdbc.encode_for(written, url), url, db_table, mode="overwrite")
+
+    def reported(name: str, report: DataFrame) -> DataFrame:
+        path = f"{root}/reports/{name}-{uuid.uuid4().hex[:8]}"
+        report.coalesce(1).write.parquet(path)
+        return spark.read.schema(report.schema).parquet(path)
+
     return RefreshResult(
         written=written,
         rejects=spark.read.parquet(rejects_path),
-        speed_by_hour=reports.speed_by_hour_curated(written),
-        top_congested=reports.top_congested_roads(written),
-        day_type=reports.day_type_curated(written),
+        speed_by_hour=reported("speed_by_hour", reports.speed_by_hour_curated(written)),
+        top_congested=reported("top_congested", reports.top_congested_roads(written)),
+        day_type=reported("day_type", reports.day_type_curated(written)),
     )
 
 
@@ -314,18 +320,20 @@ def run_hourly_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_road_map(spark: SparkSession, hourly: DataFrame, known_roads: DataFrame, path: str) -> DataFrame:
     """Build, validate and write the road map; nothing is written when validation fails.
 
-    The document goes to a new version folder under ``path`` (the newest is
-    the current map). Returns the per-road features. The document is
-    persisted so validation and writing read the same single row.
+    The document becomes the file ``path`` and replaces an earlier one. A
+    failed check raises an error that says how many errors were found and in
+    which folder all of them are listed. Returns the per-road features. The
+    document is persisted so validation and writing read the same single row.
     """
     features = geo.geojson_features(roads.road_summary(hourly, known_roads))
     document = geo.feature_collection(features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         docs = document.select(F.lit(0).cast("long").alias("doc_id"), F.col("geojson").alias("body"))
-        errors = geo.validate_geojson_docs(docs).limit(50).collect()
-        if errors:
-            listed = "; ".join(f"rule {e.rule}: {e.message}" for e in errors)
-            raise ValueError(f"map document failed validation: {listed}")
+        error_list = fresh_dir(spark, "map-errors")
+        geo.validate_geojson_docs(docs).write.json(error_list)
+        n_errors = spark.read.text(error_list).count()
+        if n_errors:
+            raise ValueError(f"map document failed validation with {n_errors} errors, listed in {error_list}")
         geojson_sink.write_document(document, path)
     finally:
         document.unpersist()

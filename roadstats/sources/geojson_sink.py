@@ -1,19 +1,24 @@
-"""Map document sink: one ASCII GeoJSON document per export."""
+"""Map document sink: one ASCII GeoJSON file."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
-from roadstats.sources.staged import new_version_path
+from roadstats.sources.staged import publish
 
 
 def write_document(document: DataFrame, path: str, column: str = "geojson") -> str:
-    """Write a one-row document as a single text file in a new version folder under ``path``.
+    """Write a one-row document as the single text file ``path``; returns the path.
 
-    Each export adds ``<path>/v<time>-<id>/part-*.txt``; the newest version is
-    the current map. Earlier exports are left in place, so nothing a reader
-    may hold is deleted. Returns the version folder.
+    The file is written beside its place and then renamed, so readers see
+    either the earlier map or the new one.
     """
-    location = new_version_path(path)
-    document.select(column).coalesce(1).write.mode("errorifexists").text(location)
-    return location
+    parent, _, name = path.rstrip("/").rpartition("/")
+    attempt = f"{parent}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
+    spark = document.sparkSession
+    document.select(column).coalesce(1).write.mode("errorifexists").text(attempt)
+    part = spark.read.text(attempt).select("_metadata.file_path").first()[0]
+    publish(spark, part, path)
+    return path

@@ -72,19 +72,38 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
         return False
 
 
-def write_once(df: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write ``df`` to ``folder`` unless a completed write of it exists already.
+def publish(spark: SparkSession, written: str, target: str) -> None:
+    """Give the finished file or folder ``written`` its final name in one step.
 
-    Streaming micro-batches are replayed after a restart with the same
-    content; a replay of a batch whose output was committed is skipped, so
-    nothing is written twice and nothing is deleted.
+    A file takes the place of an earlier file of that name; a folder may not.
     """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    source, goal = hadoop.Path(written), hadoop.Path(target)
+    conf = spark._jsc.hadoopConfiguration()
+    goal.getFileSystem(conf).mkdirs(goal.getParent())
+    options = spark._sc._gateway.new_array(hadoop.Options.Rename, 1)
+    is_file = source.getFileSystem(conf).getFileStatus(source).isFile()
+    options[0] = hadoop.Options.Rename.OVERWRITE if is_file else hadoop.Options.Rename.NONE
+    files = hadoop.FileContext.getFileContext(source.getFileSystem(conf).getUri(), conf)
+    files.rename(source, goal, options)
+
+
+def write_once(df: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> bool:
+    """Write ``df`` to ``folder`` unless that was done before; returns whether it wrote.
+
+    Every attempt writes to a folder of its own, which readers of the parent
+    ignore, and gets the final name once it is complete. A replay after a
+    crash therefore never meets half of an earlier attempt, and a replay of
+    committed work writes nothing.
+    """
+    folder = folder.rstrip("/")
     if is_committed(df.sparkSession, folder):
-        return
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
+        return False
+    parent, _, name = folder.rpartition("/")
+    attempt = f"{parent}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(attempt)
+    publish(df.sparkSession, attempt, folder)
+    return True
 
 
 def is_committed_any(spark: SparkSession, folder: str) -> bool:

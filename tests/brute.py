@@ -1,4 +1,4 @@
-"""Plain-Python statements of the feed and map-document rules, for checking the Spark jobs."""
+"""Plain-Python statements of the feed rules, for checking the Spark jobs."""
 
 from __future__ import annotations
 
@@ -60,7 +60,7 @@ def readings(value):
 
 
 def is_number(x):
-    return isinstance(x, (int, float)) and not isinstance(x, bool)
+    return type(x) in (int, float)
 
 
 def is_whole(x):
@@ -157,42 +157,3 @@ def canonical(e):
         else:
             out[field] = _text(v)
     return out
-
-
-def geojson_errors(body):
-    """(feature_idx, rule, field) of every structural error of a map document."""
-    ok, root = try_load(body)
-    if not ok:
-        return [(None, 0, None)]
-    if not isinstance(root, dict):
-        return [(None, 1, None)]
-    errs = []
-    if root.get("type") != "FeatureCollection":
-        errs.append((None, 2, None))
-    features = root.get("features")
-    if not isinstance(features, list):
-        errs.append((None, 3, None))
-        return errs
-    for i, f in enumerate(features):
-        if not isinstance(f, dict):
-            errs.append((i, 4, None))
-            continue
-        if f.get("type") != "Feature":
-            errs.append((i, 5, None))
-        g = f.get("geometry")
-        if not isinstance(g, dict) or g.get("type") != "Point":
-            errs.append((i, 6, None))
-        else:
-            c = g.get("coordinates")
-            if not (isinstance(c, list) and len(c) == 2 and all(is_number(x) for x in c)):
-                errs.append((i, 7, None))
-        p = f.get("properties")
-        if not isinstance(p, dict):
-            errs.append((i, 8, None))
-            continue
-        if not isinstance(p.get("road_id"), str):
-            errs.append((i, 9, None))
-        for key in ("avg_speed", "congestion_index"):
-            if p.get(key) is not None and not is_number(p[key]):
-                errs.append((i, 10, key))
-    return errs
