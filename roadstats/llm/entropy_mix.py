@@ -175,14 +175,14 @@ def mix_sources(
     ``size``, and is read several times, so it should be a written table.
     Sources take the ``weights`` in turn, ordered by code point with null
     last; the mix holds as many tokens as the documents. A document is
-    repeated at most ``max_repeat`` times. A document without tokens gets no
-    copies. Repeated keys are rounded one by one. Result columns replace input
+    repeated at most ``max_repeat`` times. A document without tokens or with a
+    null count gets no copies. Repeated keys are rounded one by one. Result columns replace input
     columns of their names. An empty table gives an empty table.
     """
     results = {"source_size", "target", "copies"}
     columns = [c for c in docs.columns if c not in results]
     label = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("null"))
-    marked = docs.select(*columns, label.alias("__source"), F.col(size).cast("long").alias("__size"))
+    marked = docs.select(*columns, label.alias("__source"), F.coalesce(F.col(size).cast("long"), F.lit(0).cast("long")).alias("__size"))
     cells = written(
         marked.groupBy("__source", "source", F.col("__size").alias("size")).agg(F.count(F.lit(1)).alias("n")), "mix-cells"
     )

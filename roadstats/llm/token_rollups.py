@@ -8,6 +8,7 @@ however often it is sent.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstats.llm.tokens import WordEncoder
+from roadstats.sources.staged import is_committed_any, write_once
 
 KEYS = ["source", "lang", "tokenizer"]
 TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
@@ -49,35 +51,24 @@ def signed_sums(changes: DataFrame) -> DataFrame:
 class TokenTotals:
     """Totals kept as one folder of signed sums per committed batch.
 
-    A batch is written beside the committed ones and becomes visible by a
-    single rename. Repeating a batch changes nothing, whether the first
-    attempt was committed or was lost half-way.
+    Repeating a batch changes nothing, whether its first attempt was
+    committed or was lost half-way.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = lambda *names: path("/".join((self.folder, *names)))
-        self._files = self._path().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def apply(self, batch_id: str, changes: DataFrame) -> bool:
         """Add a batch to the totals; returns False if it was committed before."""
-        if not batch_id.replace("-", "").replace("_", "").isalnum():
+        if not re.fullmatch(r"[\w-]+", batch_id):
             raise ValueError(f"batch ids hold letters, digits, - and _: {batch_id!r}")
-        committed = self._path("committed", batch_id)
-        if self._files.exists(committed):
-            return False
-        attempt = f"attempts/{batch_id}-{self.spark._jvm.java.util.UUID.randomUUID()}"
-        signed_sums(changes).coalesce(1).write.parquet(f"{self.folder}/{attempt}")
-        self._files.mkdirs(committed.getParent())
-        # An existing target would take the attempt in as a sub-folder, which readers ignore.
-        return self._files.rename(self._path(attempt), committed) and not self._files.exists(self._path("committed", batch_id, attempt.partition("/")[2]))
+        return write_once(signed_sums(changes), f"{self.folder}/batch={batch_id}")
 
     def totals(self) -> DataFrame:
         """Current documents and tokens per source, language and tokenizer, without empty groups."""
-        if not self._files.exists(self._path("committed")):
+        if not is_committed_any(self.spark, self.folder):
             return self.spark.createDataFrame([], TOTALS)
-        batches = self.spark.read.schema(TOTALS).parquet(f"{self.folder}/committed/*/*.parquet")
-        summed = batches.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+        summed = self.spark.read.schema(TOTALS).parquet(self.folder).groupBy(*KEYS)
+        summed = summed.agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         return summed.filter("documents != 0 or tokens != 0")
