@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstats.llm.common import rank_in_group, read_documents, written
-from roadstats.llm.tokens import WordEncoder, tokenizer_path
+from roadstats.llm.tokens import tokenizer_path, worker_encoder
 
 END = (1).to_bytes(4, "little")
 
@@ -31,7 +31,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, key: str =
     """(key, piece, start, length, ids_crc32) for every piece of every document."""
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, step = WordEncoder(tokenizer), 4 * capacity
+        encoder, step = worker_encoder(tokenizer), 4 * capacity
         for part in parts:
             rows = []
             for name, text in zip(part["key"], part["text"]):

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstats.llm.tokens import WordEncoder
+from roadstats.llm.tokens import worker_encoder
 from roadstats.sources.staged import is_committed_any, write_once
 
 KEYS = ["source", "lang", "tokenizer"]
@@ -27,7 +27,7 @@ def token_counts(text: Column, tokenizer: str) -> Column:
 
     @F.pandas_udf("long")
     def counted(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = WordEncoder(tokenizer)
+        encoder = worker_encoder(tokenizer)
         for part in parts:
             yield pd.Series([len(encoder.encode(t)) // 4 for t in part], dtype="int64")
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import sys
+from types import ModuleType
 
 from tokenizers import Tokenizer
 
@@ -28,6 +30,10 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # Most tokenizers pass lower-case ASCII letters to their vocabulary as they are.
+        probe = "thequickbrownfox"
+        direct = [t.id for t in self.tokenizer.model.tokenize(probe)]
+        self.direct = direct == self.tokenizer.encode(probe, add_special_tokens=False).ids
         self.as_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.words: dict[bytes, bytes] = {}
         self.stems: dict[bytes, bytes] = {b"": b""}
@@ -39,8 +45,14 @@ class WordEncoder:
             # After a letter only: elsewhere the marks may belong to a longer run of marks.
             split.append((word, stem.lower(), word[len(stem) :]) if stem[-1:].isalpha() else (word, word.lower(), b""))
         parts = {part for _, stem, tail in split for part in (stem, tail)}.difference(self.stems)
-        found = self.tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)
-        for part, encoding in zip(parts, found):
+        others = []
+        for part in parts:
+            if self.direct and part.isalpha():
+                self.stems[part] = b"".join([self.as_bytes[t.id] for t in self.tokenizer.model.tokenize(part.decode())])
+            else:
+                others.append(part)
+        found = self.tokenizer.encode_batch_fast([p.decode() for p in others], add_special_tokens=False)
+        for part, encoding in zip(others, found):
             self.stems[part] = b"".join(map(self.as_bytes.__getitem__, encoding.ids))
         for word, stem, tail in split:
             self.words[word] = self.stems[stem] + self.stems[tail]
@@ -55,3 +67,11 @@ class WordEncoder:
                 self.words, self.stems = {}, {b"": b""}
             self._learn(set(words).difference(self.words))
         return b"".join(map(self.words.__getitem__, words))
+
+
+def worker_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python worker, kept for the tasks that it runs next."""
+    kept = vars(sys.modules.setdefault("_word_encoders", ModuleType("_word_encoders")))
+    if path not in kept:
+        kept[path] = WordEncoder(path)
+    return kept[path]
