@@ -144,6 +144,7 @@ def _estimates(vectors: DataFrame, coverage: float, steps: int) -> DataFrame:
     consistency = coverage / chi2_cdf(chi2_quantile(coverage, p), p + 2)
 
     medians = vectors.groupBy("__group").agg(*(F.percentile_approx(f"__x{i}", 0.5, 10000).alias(f"__m{i}") for i in range(p)))
+    medians = written(medians, "medians")
     spreads = vectors.join(medians, "__group").groupBy("__group", *(f"__m{i}" for i in range(p))).agg(
         *(F.percentile_approx(F.abs(F.col(f"__x{i}") - F.col(f"__m{i}")), 0.5, 10000).alias(f"__s{i}") for i in range(p))
     )
@@ -152,7 +153,8 @@ def _estimates(vectors: DataFrame, coverage: float, steps: int) -> DataFrame:
 
     for _ in range(steps):
         near = _chain(vectors.join(current, "__group"), _distance(p))
-        cuts = near.groupBy("__group").agg(F.percentile_approx("__d2", coverage, 10000).alias("__cut"))
+        # Written tables of one row per group are small enough to be broadcast, so no group meets in one task.
+        cuts = written(near.groupBy("__group").agg(F.percentile_approx("__d2", coverage, 10000).alias("__cut")), "cuts")
         moments = near.join(cuts, "__group").filter("__d2 <= __cut").groupBy("__group").agg(
             *(F.avg(f"__x{i}").alias(f"__m{i}") for i in range(p)),
             *(F.covar_pop(f"__x{i}", f"__x{j}").alias(f"__v{i}{j}") for i, j in pairs),
