@@ -10,10 +10,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from roadstats.plans import maintenance, reports, storage, streams
+from roadstats.plans import collection, maintenance, reports, storage, streams
 from roadstats.session import build_session
 
-_MODULES = (reports, storage, maintenance, streams)
+_MODULES = (reports, storage, collection, maintenance, streams)
 
 
 def available_jobs() -> dict:

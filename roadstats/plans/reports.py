@@ -14,6 +14,7 @@ from roadstats.operators import (
     approx,
     feeds,
     geo,
+    matching,
     modeling,
     quality,
     reports,
@@ -24,6 +25,7 @@ from roadstats.sources import feed_fetch
 from roadstats.operators.events import partition_keys
 from roadstats.sources.tables import (
     read_events,
+    read_feed_recordings,
     read_feed_responses,
     read_hourly,
     read_map_documents,
@@ -278,5 +280,9 @@ def run_road_hour_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_feed_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch again every endpoint that the stored responses were fetched from."""
-    return feed_fetch.fetch_endpoints(feed_fetch.endpoints_of(read_feed_responses(spark, data_dir)))
+    """Fetch every recorded endpoint once, from its recorded answers."""
+    return feed_fetch.replay_fetch(read_feed_recordings(spark, data_dir))
+
+
+def run_unknown_road_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.match_unknown_roads(read_events(spark, data_dir), read_roads(spark, data_dir))

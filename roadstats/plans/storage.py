@@ -39,7 +39,8 @@ ROADS_TABLE = "roads"
 HOURLY_TABLE = "hourly_stats"
 
 
-def _name(prefix: str) -> str:
+def table_name(prefix: str) -> str:
+    """A name that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
@@ -86,7 +87,7 @@ def describe_tables(spark: SparkSession, database: str) -> DataFrame:
 
 def run_catalog_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the tables, seed roads and hourly figures from ``data_dir``, describe the result."""
-    database = _name("roadstats")
+    database = table_name("roadstats")
     root = fresh_dir(spark, "catalog")
     create_tables(spark, database, root)
     read_roads(spark, data_dir).write.insertInto(f"{database}.{ROADS_TABLE}")
@@ -137,7 +138,7 @@ def run_raw_events_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog lookup per partition.
     """
     root = fresh_dir(spark, "raw-landing")
-    land_raw_events(spark, read_events(spark, data_dir), root, _name(RAW_TABLE))
+    land_raw_events(spark, read_events(spark, data_dir), root, table_name(RAW_TABLE))
     landed = raw_store.read_raw(spark, f"{root.rstrip('/')}/{RAW_TABLE}")
     return landed.groupBy("dt", "hour", "region_key").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -175,7 +176,7 @@ def ingest_feed_batch(spark: SparkSession, responses: DataFrame, root: str, tabl
 
 def run_feed_ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "feed-ingest")
-    return ingest_feed_batch(spark, read_feed_responses(spark, data_dir), root, _name("landed"))
+    return ingest_feed_batch(spark, read_feed_responses(spark, data_dir), root, table_name("landed"))
 
 
 # -------------------------------------------------------------- database
@@ -190,7 +191,7 @@ def roundtrip_hourly_jdbc(
 
 
 def run_hourly_jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    url = jdbc.process_local_url(_name("roadstats"))
+    url = jdbc.process_local_url(table_name("roadstats"))
     return roundtrip_hourly_jdbc(
         spark, hourly_rollup(read_events(spark, data_dir)), url, "TRAFFIC_HOURLY_STATS"
     )
@@ -219,7 +220,7 @@ def load_hourly_db(
 
 
 def run_hourly_db_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    url = jdbc.process_local_url(_name("roadstats"))
+    url = jdbc.process_local_url(table_name("roadstats"))
     table = "TRAFFIC_HOURLY_STATS"
     load_hourly_db(spark, read_hourly(spark, data_dir), url, table)
     return jdbc.decode_as(jdbc.read_jdbc_sliced(spark, url, table, "hour_ts"), HOURLY)
@@ -306,9 +307,9 @@ def run_hourly_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         read_events(spark, data_dir),
         read_roads(spark, data_dir),
-        _name("roadstats"),
+        table_name("roadstats"),
         fresh_dir(spark, "hourly-refresh"),
-        jdbc.process_local_url(_name("roadstats")),
+        jdbc.process_local_url(table_name("roadstats")),
         "TRAFFIC_HOURLY_STATS",
     )
     return result.written.select(*HOURLY_COLUMNS)

@@ -1,8 +1,6 @@
 """Declared schemas of every table the jobs read or write; nothing is inferred."""
 
 from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -94,29 +92,47 @@ RAW_EVENT = _struct(
     ("region_key", StringType()),
 )
 
-# Feature properties and geometry of the map export.
-FEATURE = _struct(
-    ("type", StringType()),
-    (
-        "geometry",
-        _struct(("type", StringType()), ("coordinates", ArrayType(DoubleType()))),
-    ),
-    (
-        "properties",
-        _struct(
-            ("road_id", StringType()),
-            ("avg_speed", DoubleType()),
-            ("congestion_index", DoubleType()),
-        ),
-    ),
+# One recorded answer of a feed endpoint.
+FEED_RECORDING = _struct(
+    ("response_id", LongType()),
+    ("feed", StringType()),
+    ("endpoint", StringType()),
+    ("attempt", IntegerType()),
+    ("fetched_at", TimestampType()),
+    ("connect_ms", IntegerType()),
+    ("read_ms", IntegerType()),
+    ("status", IntegerType()),
+    ("body", StringType()),
 )
 
-ERRORS = ArrayType(StringType())
-FLAG = BooleanType()
+# One row per event with typed times.
+EVENT_HISTORY = _struct(
+    ("event_id", StringType()),
+    ("source", StringType()),
+    ("city", StringType()),
+    ("region_key", StringType()),
+    ("road_id", StringType()),
+    ("event_time", TimestampType()),
+    ("speed_kmh", DoubleType()),
+    ("vehicle_count", IntegerType()),
+    ("latitude", DoubleType()),
+    ("longitude", DoubleType()),
+    ("ingest_time", TimestampType()),
+    ("dt", StringType()),
+)
+
+# Event rows of the relational database.
+EVENT_DB = _struct(
+    ("road_id", StringType()),
+    ("ts", StringType()),
+    ("speed_kmh", DoubleType()),
+    ("vehicle_count", IntegerType()),
+)
 
 TABLE_SCHEMAS = {
     "road_events": EVENT,
     "feed_responses": FEED_RESPONSE,
+    "feed_recordings": FEED_RECORDING,
     "roads": ROAD,
     "road_updates": ROAD,
     "hourly_stats": HOURLY,

@@ -2,10 +2,14 @@
 
 Endpoints are rows of a DataFrame (feed, endpoint), so any number of them
 is fetched in parallel by the executors, each task opening its own
-connections. A request is retried on connection errors and timeouts (three
-retries by default, 10 s to connect, 30 s to read); any HTTP status,
-errors included, is kept as the response. After the last failed attempt the
+connections. A request is retried after connection errors, timeouts and server
+errors (three retries by default, 10 s to connect, 30 s to read); the last
+answer is kept, whatever its status. When the last attempt got no answer, the
 row has a null status and body and the error text.
+
+``replay_fetch`` applies the same rules to recorded answers. Both give
+responses that the feed operators read. Every action on a live fetch asks the
+endpoints again, so store the responses once and read them back.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadstats.sources import http_fetch
@@ -57,7 +61,37 @@ def fetch_endpoints(
             ).astype({"status": "Int32", "attempts": "int32"})
 
     spread = endpoints.select("feed", "endpoint").repartition(n_tasks, "endpoint")
-    return spread.mapInPandas(fetch, FETCHED_SCHEMA)
+    fetched = spread.mapInPandas(fetch, FETCHED_SCHEMA)
+    return fetched.select(F.xxhash64("feed", "endpoint", "fetched_at").alias("response_id"), "*")
+
+
+def replay_fetch(
+    recordings: DataFrame, retries: int = 3, connect_timeout_s: float = 10.0, read_timeout_s: float = 30.0
+) -> DataFrame:
+    """The response that fetching each recorded endpoint once would have kept.
+
+    ``recordings`` holds the answers of each endpoint, numbered by
+    ``attempt``. An answer that took longer than a limit counts as none. The
+    first attempt with an answer below status 500 is kept, else the last one
+    that the retries allow; ``response_id`` is that of the kept attempt.
+    """
+    in_time = (F.col("connect_ms") <= connect_timeout_s * 1000) & (F.col("read_ms") <= read_timeout_s * 1000)
+    status = F.when(in_time, F.col("status"))
+    failed = F.coalesce(status >= 500, F.lit(True))
+    tried = recordings.where(F.col("attempt") <= retries + 1).select(
+        "response_id",
+        "feed",
+        "endpoint",
+        status.alias("status"),
+        F.when(in_time, F.col("body")).alias("body"),
+        "fetched_at",
+        F.col("attempt").alias("attempts"),
+        F.when(status.isNull(), F.lit("no answer in time")).alias("error"),
+        failed.alias("_failed"),
+    )
+    order = F.when(F.col("_failed"), -F.col("attempts")).otherwise(F.col("attempts"))
+    best_first = Window.partitionBy("feed", "endpoint").orderBy("_failed", order, "response_id")
+    return tried.withColumn("_n", F.row_number().over(best_first)).where("_n = 1").drop("_n", "_failed")
 
 
 def endpoints_of(responses: DataFrame) -> DataFrame:

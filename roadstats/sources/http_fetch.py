@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import http.client
 import sys
+import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlsplit
@@ -42,17 +43,25 @@ def fetch_with_retries(
     retries: int,
     connect_timeout_s: float,
     read_timeout_s: float,
+    wait_s: float = 0.5,
 ) -> tuple:
-    """Try once plus ``retries`` more times on errors; keep whatever status arrives."""
-    error = None
+    """Ask once, and up to ``retries`` more times after a connection error, timeout or server error.
+
+    The wait before each retry doubles. The last answer is kept whatever its
+    status; after a last attempt without an answer, status and body are null.
+    """
     for attempt in range(1, retries + 2):
+        if attempt > 1:
+            time.sleep(wait_s * 2 ** (attempt - 2))
         fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         try:
             status, body = call(url, connect_timeout_s, read_timeout_s)
-            return (feed, url, int(status), body, fetched_at, attempt, None)
-        except Exception as exc:  # connection errors and timeouts are retried
-            error = f"{type(exc).__name__}: {exc}"
-    return (feed, url, None, None, fetched_at, retries + 1, error)
+            answer = (feed, url, int(status), body, fetched_at, attempt, None)
+            if status < 500:
+                break
+        except Exception as exc:
+            answer = (feed, url, None, None, fetched_at, attempt, f"{type(exc).__name__}: {exc}")
+    return answer
 
 
 def fetch_many(

@@ -41,6 +41,10 @@ def read_feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_responses")
 
 
+def read_feed_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "feed_recordings")
+
+
 def read_map_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "map_documents")
 
