@@ -111,14 +111,38 @@ def _delays(events: DataFrame) -> DataFrame:
 def ingest_latency_by_source(events: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
     """Delivery delay per source: count, lower median, late events and worst delay.
 
-    ``percentile_disc(0.5)`` is the exact lower median; its partial state is a
-    count per distinct delay, so it stays bounded for a busy source.
+    There are few sources, so no source is gathered in one task. Counts per
+    minute of delay tell which minute holds the median, and only the delays of
+    that minute are then put in order.
     """
-    return _delays(events).groupBy("source").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").alias("median_delay"),
-        F.count_if(F.col("delay") >= late_after_s).alias("late_events"),
-        F.max("delay").alias("max_delay"),
+    c = F.col
+    counts = _delays(events).groupBy("source", "delay").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("minute", F.floor(c("delay") / 60))
+    minutes = counts.groupBy("source", "minute").agg(
+        F.sum("n").alias("n"),
+        F.sum(F.when(c("delay") >= late_after_s, c("n")).otherwise(0)).alias("late"),
+        F.max("delay").alias("worst"),
+    )
+    source = Window.partitionBy("source")
+    up_to = source.orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    totals = minutes.select(
+        c("source").alias("_source"),
+        c("minute").alias("_minute"),
+        (F.sum("n").over(up_to) - c("n")).alias("_before"),
+        c("n").alias("_n"),
+        F.sum("n").over(source).alias("events"),
+        F.sum("late").over(source).alias("late_events"),
+        F.max("worst").over(source).alias("max_delay"),
+    ).withColumn("_rank", F.ceil(c("events") / 2))
+    middle = totals.where((c("_before") < c("_rank")) & (c("_rank") <= c("_before") + c("_n")))
+    inside = Window.partitionBy("source").orderBy("delay").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        counts.join(middle, c("source").eqNullSafe(c("_source")) & (c("minute") == c("_minute")))
+        .withColumn("_reached", c("_before") + F.sum("n").over(inside))
+        .where(c("_reached") >= c("_rank"))
+        .groupBy("source", "events", "late_events", "max_delay")
+        .agg(F.min("delay").alias("median_delay"))
+        .select("source", "events", "median_delay", "late_events", "max_delay")
     )
 
 

@@ -197,21 +197,29 @@ def run_hourly_jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dealt_out(rows: DataFrame, n: int, most: int) -> DataFrame:
+    """The ``n`` ``rows`` in partitions of at most ``most``.
+
+    Each of the ``k`` partitions of ``rows``, which must be fewer than
+    ``most``, gives all new ones equally many rows, or one more to some. A new
+    partition thus gets at most ``n / parts + k``.
+    """
+    return rows.repartition(max(1, math.ceil(n / (most - rows.rdd.getNumPartitions()))))
+
+
 def load_hourly_db(
     spark: SparkSession, hourly: DataFrame, url: str, table: str, batch_size: int = 5000
 ) -> int:
     """Clean stored rows and append them, committing at most ``batch_size`` rows at a time.
 
-    Spark commits each write task's partition as one transaction, so the
-    cleaned rows are spread round-robin over ceil(n / batch_size) partitions,
-    each holding at most ``batch_size`` rows. Returns the number of rows loaded.
+    Spark commits each write task's partition as one transaction, so that a
+    repeated task loads nothing twice. Returns the number of rows loaded.
     """
-    cleaned = quality.clean_hourly(hourly).persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = quality.clean_hourly(hourly).coalesce(max(1, batch_size // 10)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = cleaned.count()
-        parts = max(1, math.ceil(n / batch_size))
         jdbc.write_jdbc(
-            jdbc.encode_for(cleaned.repartition(parts), url), url, table,
+            jdbc.encode_for(dealt_out(cleaned, n, batch_size), url), url, table,
             mode="append", batch_size=batch_size,
         )
     finally:

@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from roadstats.operators.analytics import ingest_latency_by_source
 from roadstats.operators import quality, roads
 from roadstats.sources.tables import read_events, read_hourly, read_roads
 
@@ -91,3 +92,12 @@ def test_road_series_lists_every_stored_row_in_order(spark, data_root, folder):
         have = [tuple(s) for s in row.stats]
         assert [key(x) for x in have] == [key(x) for x in want]
         assert (row.name, row.latitude, row.longitude) == tuple(known[road_id])[1:]
+
+
+def test_latency_median_is_the_lower_middle_delay(spark):
+    def arrival(source, seconds):
+        return (source, "2026-03-09T10:00:00Z", f"2026-03-09T{10 + seconds // 3600:02d}:{seconds // 60 % 60:02d}:{seconds % 60:02d}Z")
+
+    rows = [arrival("api", s) for s in (5, 5, 61, 62, 3600, 7200)] + [arrival(None, 59), arrival(None, 60)] + [("gps", "junk", "junk")]
+    got = ingest_latency_by_source(spark.createDataFrame(rows, "source string, ts string, ingest_ts string")).collect()
+    assert {tuple(r) for r in got} == {("api", 6, 61.0, 2, 7200.0), (None, 2, 59.0, 0, 60.0)}
