@@ -89,16 +89,21 @@ def link_embeddings(
     link with nothing, nor do rows without a key. ``component_id`` is the
     smallest key reached by links, and the row with that key is kept; rows
     without a key are kept. An empty table gives an empty table.
+
+    Exact copies are compared once and counted, so their number costs nothing.
     """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != math.inf)
     usable = (F.size(vector) > 0) & F.forall(vector, finite) & F.exists(vector, lambda x: x != 0)
-    clean = rows.filter(F.col(key).isNotNull() & F.col(label).isNotNull() & usable).select(
-        F.col(key).cast("long").alias("id"),
-        F.xxhash64(label).alias("label"),
-        F.size(vector).alias("dim"),
-        F.col(vector).cast("array<double>").alias("vector"),
+    usable = F.coalesce(F.col(key).isNotNull() & F.col(label).isNotNull() & usable, F.lit(False))
+    double = F.col(vector).cast("array<double>")
+    code = {"code": F.xxhash64("vector"), "check": F.xxhash64(F.lit(1), "vector")}
+    clean = rows.filter(usable).select(
+        F.col(key).cast("long").alias("id"), F.xxhash64(label).alias("label"), double.alias("vector")
     )
-    axes = principal_axes(clean)
+    distinct = clean.groupBy("label", "vector").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    numbered = distinct.withColumns({**code, "dim": F.size("vector"), "node": F.monotonically_increasing_id()})
+    distinct = written(numbered, "vectors")
+    axes = principal_axes(distinct)
     width = math.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-6
 
     def rotate(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -108,23 +113,26 @@ def link_embeddings(
                 yield group.assign(band=np.floor(turned[:, 0] / width).astype("int32"), vector=list(turned))
 
     turned = written(
-        clean.mapInPandas(rotate, "id long, label long, dim int, vector array<double>, band int"), "rotated"
+        distinct.select("node", "copies", "label", "dim", "vector").mapInPandas(
+            rotate, "node long, copies long, label long, dim int, vector array<double>, band int"
+        ),
+        "rotated",
     )
     tiles = turned.groupBy("label", "dim", "band").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).cast("int").alias("tiles"))
     around = [F.struct((F.col("band") + d).alias("band"), F.lit(d).alias("side"), F.col("tiles").alias("there")) for d in (-1, 0, 1)]
     meets = tiles.select("label", "dim", F.explode(F.array(*around)).alias("m")).select("label", "dim", "m.band", "m.there", "m.side")
-    own = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
+    own = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
     here, there = F.struct("band", "tile"), F.struct((F.col("band") - F.col("side")).alias("band"), F.col("other").alias("tile"))
     blocks = (
         turned.join(tiles, ["label", "dim", "band"])
         .withColumn("tile", own)
         .join(meets, ["label", "dim", "band"])
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("there") - 1)))
-        .select("id", "vector", "label", "dim", F.least(here, there).alias("low"), F.greatest(here, there).alias("high"), (here <= there).alias("first"))
+        .select("node", "copies", "vector", "label", "dim", F.least(here, there).alias("low"), F.greatest(here, there).alias("high"), (here <= there).alias("first"))
     )
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
-        ids, first = block["id"].to_numpy(), block["first"].to_numpy()
+        nodes, copies, first = (block[c].to_numpy() for c in ("node", "copies", "first"))
         values = np.array(block["vector"].tolist(), np.float64)
         if first.all() and block["low"].iloc[0] == block["high"].iloc[0]:
             i, j = close_in_tiles(values, values, threshold)
@@ -133,21 +141,36 @@ def link_embeddings(
             a, b = np.flatnonzero(first), np.flatnonzero(~first)
             i, j = close_in_tiles(values[a], values[b], threshold)
             i, j = a[i], b[j]
-        links = np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
-        found = pd.DataFrame({"id": ids, "links": links, "low": _lowest_reached(ids, i, j)})
+        links = np.zeros(len(nodes), np.int64)
+        np.add.at(links, i, copies[j])
+        np.add.at(links, j, copies[i])
+        found = pd.DataFrame({"node": nodes, "links": links, "low": _lowest_reached(nodes, i, j)})
         return found[found["links"] > 0]
 
-    linked = blocks.groupBy("label", "dim", "low", "high").applyInPandas(compare, "id long, links long, low long")
+    linked = blocks.groupBy("label", "dim", "low", "high").applyInPandas(compare, "node long, links long, low long")
     linked = written(linked, "links")
-    counts = linked.groupBy("id").agg(F.sum("links").alias("n_links"))
-    reached = components(linked.select("id", "low")).withColumnsRenamed({"node": "id", "component": "component_id"})
-    found = counts.join(reached, "id", "left").withColumnRenamed("id", "__id")
-    component = F.coalesce("component_id", F.col(key).cast("long"))
-    return rows.select(key).join(found, F.col(key) == F.col("__id"), "left").select(
-        key,
+    counts = linked.groupBy("node").agg(F.sum("links").alias("links"))
+    placed = (
+        distinct.drop("vector")
+        .join(counts, "node", "left")
+        .join(components(linked.select("node", "low")), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    lowest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
+    found = placed.join(lowest, "component").select(
+        "label", "code", "check", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component_id"
+    )
+    # Rows that link with nothing have no ``check``; their key spreads them over the join's tasks.
+    marked = rows.select(F.col(key).alias("__key"), F.xxhash64(label).alias("label"), F.when(usable, double).alias("vector")).select(
+        "__key", "label", F.when(F.col("vector").isNull(), F.xxhash64("__key")).otherwise(code["code"]).alias("code"),
+        F.when(F.col("vector").isNotNull(), code["check"]).alias("check"),
+    )
+    component = F.coalesce("component_id", F.col("__key").cast("long"))
+    return marked.join(found, ["label", "code", "check"], "left").select(
+        F.col("__key").alias(key),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"),
-        F.coalesce(F.col(key) == component, F.lit(True)).alias("kept"),
+        F.coalesce(F.col("__key") == component, F.lit(True)).alias("kept"),
     )
 
 

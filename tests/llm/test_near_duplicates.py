@@ -77,3 +77,12 @@ def test_close_vectors_are_linked(spark):
     assert all(got[i].n_links == near[i].sum() and got[i].component_id == expected[i] for i in range(900))
     assert all(got[i].n_links == 0 and got[i].kept for i in range(2000, 2006))
     assert (got[2007].component_id, got[2007].kept, got[2006].kept) == (2006, False, True)
+
+
+def test_exact_copies_are_counted(spark):
+    same = [(i, [-0.0 if i % 2 else 0.0, 1.0, 5.0], "x") for i in range(10, 17)]
+    near = [(3, [0.01, 1.0, 5.0], "x"), (4, [0.01, 1.0, 5.0], "x"), (5, [0.0, 1.0, 5.0], "y"), (3000, [7.0, 0.0, 0.0], "x")]
+    table = spark.createDataFrame(same + near, "vec_id long, embedding array<float>, label string")
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in pca_tiles.link_embeddings(table).collect()}
+    assert got == {i: (8, 3, i == 3) for i in (3, 4, *range(10, 17))} | {5: (0, 5, True), 3000: (0, 3000, True)}
+    assert pca_tiles.link_embeddings(table.limit(0)).count() == 0
