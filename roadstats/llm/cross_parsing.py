@@ -141,16 +141,18 @@ def classify(texts: list[str], languages: Languages) -> tuple[np.ndarray, np.nda
 def sample_languages(labelled: DataFrame, docs_per_language: int = 64, chars_per_doc: int = 1000) -> dict[str, list[str]]:
     """A bounded sample of ``text`` for each non-null ``lang``.
 
-    About ``docs_per_language`` documents are chosen by a hash of the text, and
-    up to ``chars_per_doc`` characters of each are taken, so the model's size
-    depends on the number of languages alone.
+    About ``docs_per_language`` different texts are chosen by a hash, however
+    often each is repeated, and up to ``chars_per_doc`` characters of each are
+    taken, so the model's size depends on the number of languages alone.
     """
-    labelled = labelled.filter("lang is not null and text is not null")
-    share = labelled.groupBy("lang").agg(F.least(F.lit(1.0), docs_per_language / F.count(F.lit(1))).alias("share"))
-    chance = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
+    labelled = labelled.filter("lang is not null and text is not null").withColumn("__hash", F.xxhash64("text"))
+    texts = F.greatest(F.approx_count_distinct("__hash"), F.lit(1))
+    share = labelled.groupBy("lang").agg(F.least(F.lit(1.0), docs_per_language / texts).alias("share"))
+    chance = F.shiftrightunsigned("__hash", 11) / 2.0**53
     chosen = labelled.join(F.broadcast(share), "lang").filter(chance < F.col("share"))  # one row per language
+    chosen = chosen.select("lang", F.substring("text", 1, chars_per_doc).alias("text")).distinct()
     samples: dict[str, list[str]] = {}
-    for row in chosen.select("lang", F.substring("text", 1, chars_per_doc).alias("text")).orderBy("lang", "text").collect():
+    for row in chosen.orderBy("lang", "text").collect():
         samples.setdefault(row.lang, []).append(row.text)
     return {lang: texts[: 2 * docs_per_language] for lang, texts in samples.items()}
 

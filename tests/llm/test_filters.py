@@ -87,3 +87,9 @@ def test_mix_reaches_targets(spark):
     for source, goal in target.items():
         assert taken[source] == pytest.approx(goal, abs=max(20, 0.01 * goal))
     assert entropy_mix.mix_sources(docs.limit(0), [1]).count() == 0
+
+
+def test_a_text_repeated_often_does_not_crowd_out_a_language(spark):
+    rows = [("the same text again", "en")] * 5000 + [(f"another text number {i}", "en") for i in range(20)]
+    samples = cross_parsing.sample_languages(spark.createDataFrame(rows, "text string, lang string"), docs_per_language=64)
+    assert len(samples["en"]) == 21
