@@ -2,7 +2,7 @@
 
 Every function takes ``(spark, data_dir)``, where ``data_dir`` holds the
 project's Parquet tables (``road_events.parquet``, ``hourly_stats.parquet``,
-``roads.parquet`` ...), and returns a lazy DataFrame.
+``roads.parquet`` ...), and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -21,8 +21,10 @@ from roadstats.operators import (
     roads,
     rollup,
 )
-from roadstats.sources import feed_fetch
 from roadstats.operators.events import partition_keys
+from roadstats.session import fresh_dir
+from roadstats.sources import feed_fetch
+from roadstats.sources.staged import write_version
 from roadstats.sources.tables import (
     read_events,
     read_feed_recordings,
@@ -216,10 +218,6 @@ def run_duplicate_road_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_road_ids(read_road_updates(spark, data_dir))
 
 
-def run_seed_roads_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roads.insert_missing(read_roads(spark, data_dir), read_road_updates(spark, data_dir))
-
-
 # --------------------------------------------------------------------- feeds
 
 
@@ -262,17 +260,24 @@ def run_map_document_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ modeling
 
 
+def known_road_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly rollup of known roads, written so that models read it and not all events again."""
+    hours = rollup.known_road_rollup(read_events(spark, data_dir))
+    path = write_version(hours, fresh_dir(spark, "road-hours"), "known_road_hours")
+    return spark.read.schema(hours.schema).parquet(path)
+
+
 def run_speed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modeling.speed_forecast(read_events(spark, data_dir))
+    return modeling.speed_forecast(known_road_hours(spark, data_dir))
 
 
 def run_road_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modeling.road_profile_clusters(read_events(spark, data_dir))
+    return modeling.road_profile_clusters(known_road_hours(spark, data_dir))
 
 
 def run_road_hour_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.road_hour_gap_fill(
-        read_events(spark, data_dir), read_roads(spark, data_dir), PERIOD_START, PERIOD_END
+        known_road_hours(spark, data_dir), read_roads(spark, data_dir), PERIOD_START, PERIOD_END
     )
 
 

@@ -1,5 +1,7 @@
 """Forecast and gap-fill accuracy on held-out hours, clustering, and feed fetching."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,10 +14,10 @@ from roadstats.sources.tables import read_events, read_feed_responses, read_road
 FOLDERS = ["sf0.01", "odd"]
 
 
-def _plausible_truth(events, since):
+def _plausible_truth(hours, since):
     s = F.col("avg_speed")
     return (
-        known_road_rollup(events)
+        hours
         .where((F.col("hour_ts") >= tp.hour_literal(since)) & ~F.isnan(s) & (s >= 0) & (s <= 200))
         .select("road_id", "hour_ts", s.alias("truth"))
     )
@@ -23,14 +25,14 @@ def _plausible_truth(events, since):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_forecast_beats_last_week(spark, data_root, folder):
-    events = read_events(spark, f"{data_root}/{folder}")
-    ours = modeling.speed_forecast(events)
+    hours = known_road_rollup(read_events(spark, f"{data_root}/{folder}")).cache()
+    ours = modeling.speed_forecast(hours)
     rows = ours.collect()
     assert all(r.predicted_speed is not None and r.predicted_speed >= 0 for r in rows)
-    roads = known_road_rollup(events).where(F.col("hour_ts") < tp.hour_literal("2026-03-23 00:00"))
+    roads = hours.where(F.col("hour_ts") < tp.hour_literal("2026-03-23 00:00"))
     assert len(rows) == roads.select("road_id").distinct().count() * 168
-    truth = _plausible_truth(events, "2026-03-23 00:00")
-    base = modeling.forecast_baseline(events).withColumnRenamed("predicted_speed", "base")
+    truth = _plausible_truth(hours, "2026-03-23 00:00")
+    base = modeling.forecast_baseline(hours).withColumnRenamed("predicted_speed", "base")
     joined = truth.join(ours, ["road_id", "hour_ts"]).join(base, ["road_id", "hour_ts"])
     finite = ~F.isnan("base") & F.col("base").isNotNull()
     err = joined.where(finite).agg(
@@ -50,11 +52,11 @@ def test_gap_fill_beats_network_mean_on_hidden_hours(spark, data_root, folder):
     keyed = events.withColumn("_h", tp.hour_start(tp.parse_instant("ts")))
     picked = keyed.where(hidden).select("road_id", "_h").distinct()
     kept = keyed.join(picked, ["road_id", "_h"], "left_anti").drop("_h")
-    filled = modeling.road_hour_gap_fill(kept, roads)
+    filled = modeling.road_hour_gap_fill(known_road_rollup(kept).cache(), roads)
     n_roads = roads.select("road_id").distinct().count()
     assert filled.count() == n_roads * 672
     assert filled.where(F.col("speed").isNull()).count() == 0
-    truth = modeling.plausible_hours(events).join(
+    truth = modeling.plausible_hours(known_road_rollup(events)).join(
         picked.withColumnRenamed("_h", "hour_ts"), ["road_id", "hour_ts"], "left_semi"
     )
     network = truth.agg(F.avg("avg_speed")).first()[0]
@@ -65,13 +67,38 @@ def test_gap_fill_beats_network_mean_on_hidden_hours(spark, data_root, folder):
     assert scored.ours < scored.flat
 
 
-def test_clusters_cover_every_profiled_road(spark, sf001):
-    events = read_events(spark, sf001)
-    clusters = modeling.road_profile_clusters(events, k=4).collect()
-    profiled = modeling.road_speed_profiles(events).where("mean_speed > 0").count()
-    assert len(clusters) == profiled
-    assert {r.cluster for r in clusters} <= {0, 1, 2, 3}
-    assert all(0 <= r.slowest_hour <= 23 for r in clusters)
+HOURS = "road_id string, hour_ts timestamp, avg_speed double"
+
+
+def _at(day, hour):
+    return datetime(2026, 3, day, hour)
+
+
+def test_clusters_cover_every_road_with_a_plausible_hour(spark):
+    rows = [("steady", _at(2, h), 50.0) for h in range(24)]
+    rows += [("rush", _at(2, h), 20.0 if h == 8 else 80.0) for h in range(24)]
+    rows += [("closed", _at(2, 5), 0.0), ("broken", _at(2, 5), 999.9), ("silent", _at(2, 5), None)]
+    found = modeling.road_profile_clusters(spark.createDataFrame(rows, HOURS), k=2).collect()
+    clusters = {r.road_id: r.cluster for r in found}
+    assert clusters.keys() == {"steady", "rush", "closed"}
+    assert clusters["closed"] == clusters["steady"] != clusters["rush"]
+    assert {r.road_id: r.slowest_hour for r in found}["rush"] == 8
+
+
+def test_gap_fill_names_the_source_of_each_hour(spark):
+    rows = [("a", _at(2, 0), 40.0), ("a", _at(2, 2), 60.0), ("a", _at(2, 3), 999.9), ("a", _at(2, 4), 70.0)]
+    rows += [("a", _at(9, 5), 30.0)]
+    filled = modeling.road_hour_gap_fill(
+        spark.createDataFrame(rows, HOURS), spark.createDataFrame([("a",)], "road_id string"), "2026-03-02 00:00", "2026-03-02 05:00"
+    )
+    assert [(r.speed, r.method) for r in filled.orderBy("hour_ts").collect()] == [
+        (40.0, "observed"),
+        (50.0, "interpolated"),
+        (60.0, "observed"),
+        (65.0, "implausible_reading"),
+        (70.0, "observed"),
+        (30.0, "road_week_profile"),
+    ]
 
 
 def test_fetch_keeps_statuses_and_retries_errors(spark):
