@@ -1,7 +1,7 @@
 """Pure operators behind the hourly-table maintenance jobs.
 
-Each returns the complete next version of the hourly table; the jobs in
-``roadstats.plans.maintenance`` stage that version and switch to it.
+Each returns the next content of the part of the hourly table it is given; the
+jobs in ``roadstats.plans.maintenance`` stage that and switch to it.
 """
 
 from __future__ import annotations
@@ -45,14 +45,13 @@ def touched_keys(events: DataFrame, cutoff: str) -> DataFrame:
     )
 
 
-def upsert_late_events(existing: DataFrame, events: DataFrame, cutoff: str) -> DataFrame:
-    """Replace stored rows of road-hours touched by events ingested since ``cutoff``.
+def upsert_late_events(existing: DataFrame, events: DataFrame, touched: DataFrame) -> DataFrame:
+    """Replace stored rows of the ``touched`` road-hours with fresh figures.
 
     Fresh figures are recomputed from all events of the touched keys only:
     events are keyed by road and hour first and semi-joined with the touched
     keys, so the aggregation reads just the affected road-hours.
     """
-    touched = touched_keys(events, cutoff)
     event_time = tp.parse_instant("ts")
     keyed = events.withColumn("_hour", tp.hour_start(event_time)).join(
         touched.withColumnRenamed("hour_ts", "_hour"), ["road_id", "_hour"], "left_semi"

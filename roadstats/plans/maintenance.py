@@ -1,9 +1,10 @@
 """Maintenance jobs on the curated tables: backfill, late-event upsert, road seeding and removal.
 
-Each job reads the current version of a catalog table, computes the whole
-next version with a pure operator, writes it to a new folder and switches the
-table to it (``roadstats.sources.staged``). Reruns over the same input give
-the same table.
+Each job reads the current version of a catalog table, computes what changes
+with a pure operator, writes it to a new folder and switches the table to it.
+The hourly table is kept by date, so a job rewrites only the dates it touches
+(``roadstats.sources.dated``); the road table is rewritten as a whole
+(``roadstats.sources.staged``). Reruns over the same input give the same table.
 
 The ``run_*`` functions take ``(spark, data_dir)``: they copy the stored
 tables of ``data_dir`` into fresh catalog tables under the session's shared
@@ -15,12 +16,21 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadstats.operators import maintenance, roads
 from roadstats.plans.reports import OVERLAP_END, OVERLAP_START
 from roadstats.schemas import HOURLY_COLUMNS, ROAD_COLUMNS
 from roadstats.session import fresh_dir
-from roadstats.sources.staged import replace_table, replace_tables, write_version
+from roadstats.sources.dated import (
+    DATE,
+    date_key,
+    dates_between,
+    replace_dates,
+    stage_dates,
+    switch_dates,
+)
+from roadstats.sources.staged import replace_table, switch_table, write_version
 from roadstats.sources.tables import (
     read_events,
     read_hourly,
@@ -41,16 +51,20 @@ def backfill_hour_range(
     spark: SparkSession, table: str, events: DataFrame, start: str, end: str, root: str
 ) -> DataFrame:
     """Replace every road's stored rows in [start, end] with a fresh rollup, as one switch."""
-    nxt = maintenance.replace_hour_range(spark.table(table), events, start, end)
-    return replace_table(spark, nxt, table, root)
+    dates = dates_between(start, end)
+    stored = spark.table(table).where(F.col(DATE).isin(dates))
+    return replace_dates(spark, table, maintenance.replace_hour_range(stored, events, start, end), root, dates)
 
 
 def upsert_late_events(
     spark: SparkSession, table: str, events: DataFrame, cutoff: str, root: str
 ) -> DataFrame:
     """Replace stored rows of road-hours touched by events ingested since ``cutoff``."""
-    nxt = maintenance.upsert_late_events(spark.table(table), events, cutoff)
-    return replace_table(spark, nxt, table, root)
+    path = write_version(maintenance.touched_keys(events, cutoff), root, f"{table}_touched")
+    touched = spark.read.parquet(path)
+    dates = [r[DATE] for r in touched.select(date_key()).distinct().collect()]  # one row per date
+    stored = spark.table(table).where(F.col(DATE).isin(dates))
+    return replace_dates(spark, table, maintenance.upsert_late_events(stored, events, touched), root, dates)
 
 
 def retire_roads(
@@ -60,8 +74,10 @@ def retire_roads(
     kept_roads, kept_hourly = roads.delete_roads(
         spark.table(roads_table), spark.table(hourly_table), retirements
     )
-    replace_tables(spark, {roads_table: kept_roads, hourly_table: kept_hourly}, root)
-    return spark.table(roads_table), spark.table(hourly_table)
+    roads_path = write_version(kept_roads, root, roads_table)
+    hourly_path = stage_dates(spark, hourly_table, kept_hourly, root)
+    switch_table(spark, roads_table, roads_path)
+    return spark.table(roads_table), switch_dates(spark, hourly_table, hourly_path)
 
 
 def seed_roads(spark: SparkSession, roads_table: str, incoming: DataFrame, root: str) -> DataFrame:
@@ -81,9 +97,16 @@ def stage_copy(spark: SparkSession, df: DataFrame, prefix: str, root: str) -> st
     return table
 
 
+def stage_hourly_copy(spark: SparkSession, df: DataFrame, root: str) -> str:
+    """Copy hourly figures into a new table kept by date and return its name."""
+    table = _name("hourly_stats")
+    replace_dates(spark, table, df, root)
+    return table
+
+
 def run_hour_range_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "hour-range-backfill")
-    table = stage_copy(spark, read_hourly(spark, data_dir), "hourly_stats", root)
+    table = stage_hourly_copy(spark, read_hourly(spark, data_dir), root)
     return backfill_hour_range(
         spark, table, read_events(spark, data_dir), OVERLAP_START, OVERLAP_END, root
     ).select(*HOURLY_COLUMNS)
@@ -91,7 +114,7 @@ def run_hour_range_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_hourly_upsert_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "hourly-upsert")
-    table = stage_copy(spark, read_hourly(spark, data_dir), "hourly_stats", root)
+    table = stage_hourly_copy(spark, read_hourly(spark, data_dir), root)
     return upsert_late_events(
         spark, table, read_events(spark, data_dir), LATE_EVENT_CUTOFF, root
     ).select(*HOURLY_COLUMNS)
@@ -100,7 +123,7 @@ def run_hourly_upsert_late_events(spark: SparkSession, data_dir: str) -> DataFra
 def run_road_deletion_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "road-deletion")
     roads_table = stage_copy(spark, read_roads(spark, data_dir), "roads", root)
-    hourly_table = stage_copy(spark, read_hourly(spark, data_dir), "hourly_stats", root)
+    hourly_table = stage_hourly_copy(spark, read_hourly(spark, data_dir), root)
     _, hourly = retire_roads(
         spark, roads_table, hourly_table, read_road_retirements(spark, data_dir), root
     )

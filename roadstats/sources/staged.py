@@ -48,19 +48,6 @@ def replace_table(
     return spark.table(table)
 
 
-def replace_tables(
-    spark: SparkSession, changes: dict[str, DataFrame], root: str, fmt: str = "parquet"
-) -> None:
-    """Stage every new version first, then switch the tables one after another.
-
-    All data is written before any table changes, so a failure while staging
-    leaves every table as it was.
-    """
-    staged = {table: write_version(df, root, table, fmt) for table, df in changes.items()}
-    for table, location in staged.items():
-        switch_table(spark, table, location, fmt)
-
-
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a completed Spark write already produced ``folder`` (its success marker exists)."""
     from pyspark.errors import AnalysisException

@@ -16,6 +16,7 @@ from roadstats.plans import storage
 from roadstats.schemas import EVENT, EVENT_COLUMNS
 from roadstats.session import fresh_dir
 from roadstats.sources import jdbc
+from roadstats.sources.dated import current_version
 from roadstats.sources.tables import (
     read_events,
     read_feed_responses,
@@ -48,7 +49,7 @@ def test_maintenance_matches_duckdb(spark, data_root, folder, run, sql):
 def test_backfill_and_upsert_reruns_change_nothing(spark, sf001):
     root = fresh_dir(spark, "test-rerun")
     events = read_events(spark, sf001)
-    table = mjobs.stage_copy(spark, read_hourly(spark, sf001), "hourly_stats", root)
+    table = mjobs.stage_hourly_copy(spark, read_hourly(spark, sf001), root)
     first = mjobs.backfill_hour_range(spark, table, events, R.OVERLAP_START, R.OVERLAP_END, root).collect()
     second = mjobs.backfill_hour_range(spark, table, events, R.OVERLAP_START, R.OVERLAP_END, root).collect()
     assert_same_rows(first, second)
@@ -57,6 +58,22 @@ def test_backfill_and_upsert_reruns_change_nothing(spark, sf001):
     assert_same_rows(once, twice)
 
 
+def test_backfill_writes_only_its_dates(spark):
+    rows = [("A", f"2025-01-{d:02} {h:02}:00:00", 15.0, 10, 0.6) for d in range(8, 14) for h in (7, 8)]
+    schema = "road_id string, hour_ts string, avg_speed double, vehicle_count long, congestion_index double"
+    hourly = spark.createDataFrame([*rows, ("B", None, 1.0, 1, 0.5)], schema).withColumn("hour_ts", F.to_timestamp("hour_ts"))
+    root = fresh_dir(spark, "test-dates")
+    table = mjobs.stage_hourly_copy(spark, hourly, root)
+    reader = spark.table(table)
+    events = spark.createDataFrame([], EVENT).select(*EVENT_COLUMNS)
+    out = mjobs.backfill_hour_range(spark, table, events, "2025-01-10 08:00", "2025-01-11 23:00", root)
+    gone = {"2025-01-10 08:00:00", "2025-01-11 07:00:00", "2025-01-11 08:00:00"}
+    assert sorted(str(r.hour_ts) for r in out.collect()) == sorted([r[1] for r in rows if r[1] not in gone] + ["None"])
+    assert reader.count() == len(rows) + 1
+    version = current_version(spark, table).removeprefix("file:")
+    assert {f for f in os.listdir(f"{version}/rows") if f.startswith("dt=")} == {"dt=2025-01-10"}
+
+
 def test_backfill_removes_range_even_without_fresh_rows(spark):
     # Five valid hourly rows; both range ends are inclusive, so three go.
     hourly = spark.createDataFrame(
