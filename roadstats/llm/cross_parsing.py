@@ -9,6 +9,7 @@ length and by the cost of pointing into the sample.
 
 from __future__ import annotations
 
+import random
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,13 +22,12 @@ from pyspark.sql import functions as F
 from roadstats.llm.common import read_documents
 
 UNKNOWN = "und"
-BREAK = np.int32(-(2**31))
 WINDOW = 1024
 CHARS_AT_ONCE = 4_000_000
 
 
-def automaton(symbols: np.ndarray, n_symbols: int) -> np.ndarray:
-    """Transitions of the suffix automaton of ``symbols``; row 0 is the root, -1 means none."""
+def automaton(symbols: np.ndarray) -> list[dict[int, int]]:
+    """Next state by symbol for each state of the suffix automaton of ``symbols``; state 0 is the root."""
     moves, link, length, last = [{}], [-1], [0], 0
     for symbol in symbols.tolist():
         new = len(moves)
@@ -51,10 +51,42 @@ def automaton(symbols: np.ndarray, n_symbols: int) -> np.ndarray:
                 link[target] = target = copy
             link[new] = target
         last = new
-    table = np.full((len(moves), n_symbols), -1, np.int32)
-    for state, steps in enumerate(moves):
-        table[state, list(steps)] = list(steps.values())
-    return table
+    return moves
+
+
+class Parser:
+    """The suffix automaton of a sample, with the transitions of all states laid into one row.
+
+    A state is named by its place in the row, and its transition by a symbol
+    lies that many cells further on, in a cell no other state uses. A cell holds
+    its state in the upper half and the next one in the lower. The row grows
+    with the sample, not with states times symbols.
+    """
+
+    def __init__(self, sample: np.ndarray, n_symbols: int) -> None:
+        moves = automaton(sample)
+        places, named, taken = [0] * len(moves), set(), set()
+        draw, reach, place = random.Random(0), len(moves), 0
+        for state in sorted(range(len(moves)), key=lambda state: -len(moves[state])):  # the root comes first, at 0
+            while place in named or any(place + symbol in taken for symbol in moves[state]):
+                place = int(draw.random() * reach)
+                reach += 1  # so that a free place is found soon however full the row is
+            places[state] = place
+            named.add(place)
+            taken.update([place + symbol for symbol in moves[state]])
+        self.cells = np.full(reach + n_symbols, -1, np.int64)
+        self.restart = np.zeros(n_symbols, np.int64)
+        for place, steps in zip(places, moves):
+            for symbol, target in steps.items():
+                self.cells[place + symbol] = place << 32 | places[target]
+        for symbol, target in moves[0].items():
+            self.restart[symbol] = places[target]
+
+    def step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next states, and whether a phrase ended before the symbol."""
+        cells = self.cells[states + symbols]
+        ended = cells >> 32 != states
+        return np.where(ended, self.restart[symbols], cells & 0xFFFFFFFF), ended
 
 
 @dataclass
@@ -62,13 +94,12 @@ class Languages:
     """What :func:`learn_languages` keeps: a symbol per character and one parser per language.
 
     Symbol 0 stands for anything but a letter and 1 for letters that no sample
-    has. A parser maps row start + symbol to the next row start, marked with
-    ``BREAK`` where a phrase ended before the symbol.
+    has; every other letter has a symbol of its own.
     """
 
     names: list[str]
     symbols: np.ndarray
-    parsers: list[np.ndarray]
+    parsers: list[Parser]
     pointer_bits: list[float]
 
 
@@ -87,21 +118,18 @@ def _symbols(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def learn_languages(samples: dict[str, list[str]]) -> Languages:
     """Parsers from sample texts per language name."""
     names = sorted(samples)
-    letters = sorted({c for texts in samples.values() for t in texts for c in t.lower() if c.isalpha()})[:250]
-    symbols = np.array([chr(c).isalpha() for c in range(sys.maxunicode + 1)], np.uint8)
+    letters = sorted({c for texts in samples.values() for t in texts for c in t.lower() if c.isalpha()})
+    symbols = np.array([chr(c).isalpha() for c in range(sys.maxunicode + 1)], np.int32)
     symbols[[ord(c) for c in letters]] = np.arange(2, len(letters) + 2)
     parsers, bits = [], []
     for name in names:
         sample = _symbols(samples[name], symbols)[0]
-        moves = automaton(sample, len(letters) + 2)
-        restart = np.maximum(moves[0], 0)
-        parser = np.where(moves >= 0, moves, restart) * moves.shape[1]
-        parsers.append(np.where(moves >= 0, parser, parser | BREAK).astype(np.int32).ravel())
+        parsers.append(Parser(sample, len(letters) + 2))
         bits.append(float(np.log2(max(2, len(sample)))))
     return Languages(names, symbols, parsers, bits)
 
 
-def count_phrases(symbols: np.ndarray, starts: np.ndarray, parser: np.ndarray) -> np.ndarray:
+def count_phrases(symbols: np.ndarray, starts: np.ndarray, parser: Parser) -> np.ndarray:
     """Phrases that each text needs; texts are parsed side by side in windows of ``WINDOW`` symbols."""
     sizes = np.diff(starts)
     windows = -(-sizes // WINDOW)
@@ -112,14 +140,13 @@ def count_phrases(symbols: np.ndarray, starts: np.ndarray, parser: np.ndarray) -
     order = np.argsort(-length, kind="stable")
     at, owner, length = at[order], owner[order], length[order]
     phrases = np.ones(len(at), np.int64)
-    state = np.zeros(len(at), np.int32)
+    state = np.zeros(len(at), np.int64)
     active = np.searchsorted(-length, -np.arange(1, WINDOW + 1), side="right")
     for step, n in enumerate(active):
         if not n:
             break
-        moved = parser[state[:n] + symbols[at[:n] + step]]
-        phrases[:n] += moved < 0
-        state[:n] = moved & 0x7FFFFFFF
+        state[:n], ended = parser.step(state[:n], symbols[at[:n] + step])
+        phrases[:n] += ended
     return np.bincount(owner, phrases, minlength=len(sizes))
 
 

@@ -72,6 +72,16 @@ def test_phrases_match_a_plain_parse():
     assert cross_parsing.count_phrases(symbols, starts, languages.parsers[0])[0] in (phrases, phrases + 1)
 
 
+def test_languages_of_large_alphabets_are_told_apart():
+    draw = random.Random(4)
+    alphabets = {"low": range(0x4E00, 0x4F80), "one": range(0x6000, 0x6200), "two": range(0x6000, 0x6200), "kana": range(0x3042, 0x3094)}
+    words = {name: ["".join(chr(draw.choice(letters)) for _ in range(3)) for _ in range(300)] for name, letters in alphabets.items()}
+    text = lambda name, n: "".join(draw.choices(words[name], k=n))
+    languages = cross_parsing.learn_languages({name: [text(name, 300) for _ in range(8)] for name in words})
+    asked = [name for name in words for _ in range(20)]
+    assert cross_parsing.classify([text(name, 30) for name in asked], languages)[0].tolist() == asked
+
+
 def test_mix_reaches_targets(spark):
     draw, n = random.Random(1), 400
     sizes = [(i, draw.choice(["a", "b", "b", "b", "c", None]), int(draw.lognormvariate(4, 1))) for i in range(n)]
