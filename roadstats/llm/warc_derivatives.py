@@ -12,14 +12,17 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+CHUNK = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r?\n")
 HIDDEN = {"script", "style", "template", "noscript", "svg"}
 BLOCKS = set("address article aside blockquote br dd div dl dt figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table td th title tr ul".split())
 FIELDS = (
@@ -53,6 +56,67 @@ def read_http(message: bytes) -> tuple[int | None, dict[str, str], bytes]:
     return int(status[1]), headers, body
 
 
+def _chunks(body: bytes) -> Iterator[bytes]:
+    chunk = CHUNK.match(body)
+    if not chunk:  # archives often join the chunks and keep the header
+        yield body
+        return
+    while chunk and (size := int(chunk[1], 16)):
+        end = chunk.end() + size
+        yield body[chunk.end() : end]
+        chunk = CHUNK.match(body, end)
+    if not chunk:
+        raise EOFError
+
+
+def _inflated(body: bytes, coding: str) -> Iterator[bytes]:
+    zipped = coding != "deflate"
+    wrapped = body[0] & 15 == 8 and int.from_bytes(body[:2]) % 31 == 0  # some servers send deflate without its header
+    while body:
+        stream, at = zlib.decompressobj(31 if zipped else 15 if wrapped else -15), 0
+        while at < len(body) and not stream.eof:
+            yield stream.decompress(body[at : at + 1024])
+            at += 1024
+        if not stream.eof:
+            raise EOFError
+        body = stream.unused_data + body[at:]
+        if not zipped or body[:2] != b"\x1f\x8b":
+            return
+
+
+def _decompressed(body: bytes, coding: str) -> Iterator[bytes]:
+    with pa.input_stream(pa.py_buffer(body), compression={"br": "brotli"}.get(coding, coding)) as stream:
+        while piece := stream.read(1024):
+            yield piece
+
+
+CODINGS = {"chunked": lambda body, _: _chunks(body)}
+CODINGS |= dict.fromkeys(("gzip", "x-gzip", "deflate"), _inflated) | dict.fromkeys(("br", "zstd"), _decompressed)
+
+
+def read_body(headers: dict[str, str], body: bytes) -> tuple[bytes, list[str]]:
+    """The content of a body, and the codings that could not be undone in full.
+
+    Chunks are joined and compression is undone. Of a broken body, the part
+    before the break is kept. Text that is plain although its headers name a
+    compression stays as it is.
+    """
+    named = f"{headers.get('content-encoding', '')},{headers.get('transfer-encoding', '')}".lower().split(",")
+    broken = []
+    for coding in reversed([name.strip() for name in named]):
+        if not body or coding in ("", "identity"):
+            continue
+        pieces: list[bytes] = []
+        try:
+            pieces.extend(CODINGS[coding](body, coding))
+        except (KeyError, EOFError, OSError, zlib.error):
+            if not any(pieces) and not re.search(rb"[\x00-\x08\x0e-\x1a]", body[:1024]):
+                continue
+            broken.append(coding)
+        body = b"".join(pieces)
+    return body, broken
+
+
 class _Page(HTMLParser):
     """Visible text, title and links of a page."""
 
@@ -118,6 +182,8 @@ def derive(record_id: str | None, target_uri: str | None, warc_date: str | None,
     record_id = record_id or derived_id(f"{target_uri} {warc_date} {source}", "response")
     kind = headers.get("content-type", "").lower()
     facts, text = [("payload-length", str(len(body)))], None
+    body, broken = read_body(headers, body)
+    facts += [("payload-broken", coding) for coding in broken]
     if body and ("html" in kind or not kind and b"<" in body[:1024]):
         page = _Page()
         page.feed(_decoded(body, kind))
@@ -148,7 +214,9 @@ def build_derivatives(responses: DataFrame, key: str | None = None) -> DataFrame
     ``message``, the HTTP response as received; ``key`` names one more column to
     carry along, and others are not read. Every response gives one metadata
     record. HTML and other text gives one conversion record as well; empty
-    bodies and other types give none. A response without an id is referred to
+    bodies and other types give none. Chunked and compressed bodies are read as
+    their content, while digest and length are those of the payload as archived;
+    ``payload-broken`` names a coding that could not be undone in full. A response without an id is referred to
     by one made from its URI, date and payload. Repeated responses give
     repeated records. An empty table gives an empty table.
     """

@@ -1,8 +1,12 @@
 """Language model against plain counts, web-archive records, and token totals."""
 
 import collections
+import gzip
 import math
+import random
+import zlib
 
+import pyarrow as pa
 import pytest
 
 from roadstats.llm import kneser_ney, token_rollups, warc_derivatives
@@ -72,6 +76,54 @@ def test_derivatives_name_their_source(spark):
     assert rest == b"One two\nnext\r\n\r\n" and b"Content-Length: 12" in head and b"WARC-Refers-To: <urn:uuid:1>" in head
 
 
+def _derived(headers, body):
+    """Text and metadata of a made-up response."""
+    message = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n" + headers + b"\r\n\r\n" + body
+    blocks = {row[1]: row for row in warc_derivatives.derive("<urn:uuid:1>", "http://h.example/", None, message)}
+    assert blocks["metadata"][8] == warc_derivatives.digest(body)
+    return blocks["conversion"][-1] if "conversion" in blocks else None, blocks["metadata"][-1]
+
+
+def test_chunked_and_compressed_pages_are_read():
+    page = b"<title>A</title><p>One two</p><a href='/n'>next</a>"
+    chunked = lambda body: b"".join(b"%x;x=1\r\n%s\r\n" % (len(body[i : i + 20]), body[i : i + 20]) for i in range(0, len(body), 20)) + b"0\r\n\r\n"
+    zipped = gzip.compress(page)
+    packed = lambda codec: pa.compress(page, codec, asbytes=True)
+    for headers, body in [
+        (b"Transfer-Encoding: chunked", chunked(page)),
+        (b"Transfer-Encoding: chunked", page),
+        (b"Content-Encoding: gzip", zipped),
+        (b"Content-Encoding: gzip", gzip.compress(page[:20]) + gzip.compress(page[20:])),
+        (b"Content-Encoding: gzip", page),
+        (b"Content-Encoding: utf-8", page),
+        (b"Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunked(zipped)),
+        (b"Content-Encoding: gzip\r\nTransfer-Encoding: chunked", zipped),
+        (b"Transfer-Encoding: gzip, chunked", chunked(zipped)),
+        (b"Content-Encoding: deflate", zlib.compress(page)),
+        (b"Content-Encoding: deflate", zlib.compress(page)[2:-4]),
+        (b"Content-Encoding: br", packed("brotli")),
+        (b"Content-Encoding: br", page),
+        (b"Content-Encoding: zstd", packed("zstd")),
+    ]:
+        text, facts = _derived(headers, body)
+        assert text == "One two\nnext", (headers, body)
+        assert "title: A\r\n" in facts and "outlink: http://h.example/n\r\n" in facts and "broken" not in facts
+
+
+def test_broken_bodies_keep_what_can_be_read():
+    # Made-up damage: bodies cut short, and bytes that are no compressed data.
+    draw = random.Random(2)
+    page = " ".join(str(draw.random()) for _ in range(30000)).encode()
+    for coding, body in [("gzip", gzip.compress(page)), ("br", pa.compress(page, "brotli", asbytes=True)), ("zstd", pa.compress(page, "zstd", asbytes=True))]:
+        text, facts = _derived(b"Content-Encoding: " + coding.encode(), body[: len(body) * 3 // 4])
+        assert page.decode().startswith(text) and len(text) > len(page) // 2, coding
+        assert f"payload-broken: {coding}\r\n" in facts
+        text, facts = _derived(b"Content-Encoding: " + coding.encode(), b"\x01\x02\xff" * 50)
+        assert text is None and f"payload-broken: {coding}\r\n" in facts
+    text, facts = _derived(b"Transfer-Encoding: chunked", b"5\r\nOne t\r\n9\r\nwo")
+    assert text == "One two" and "payload-broken: chunked\r\n" in facts
+
+
 def test_totals_follow_changes_and_ignore_repeats(spark):
     totals = token_rollups.TokenTotals(spark, fresh_dir(spark, "test-totals"))
     assert totals.totals().count() == 0
