@@ -181,7 +181,9 @@ def derive(record_id: str | None, target_uri: str | None, warc_date: str | None,
     source = digest(body)
     record_id = record_id or derived_id(f"{target_uri} {warc_date} {source}", "response")
     kind = headers.get("content-type", "").lower()
-    facts, text = [("payload-length", str(len(body)))], None
+    facts, text = [("source-status", str(status))] if status else [], None
+    facts += [("source-header", " ".join(f"{name}: {value}".split())) for name, value in headers.items()]
+    facts += [("source-payload-digest", source), ("payload-length", str(len(body)))]
     body, broken = read_body(headers, body)
     facts += [("payload-broken", coding) for coding in broken]
     if body and ("html" in kind or not kind and b"<" in body[:1024]):
@@ -213,7 +215,8 @@ def build_derivatives(responses: DataFrame, key: str | None = None) -> DataFrame
     ``responses`` has ``record_id``, ``target_uri``, ``warc_date`` and
     ``message``, the HTTP response as received; ``key`` names one more column to
     carry along, and others are not read. Every response gives one metadata
-    record. HTML and other text gives one conversion record as well; empty
+    record, whose block also holds the status, headers and payload digest of the
+    response. HTML and other text gives one conversion record as well; empty
     bodies and other types give none. Chunked and compressed bodies are read as
     their content, while digest and length are those of the payload as archived;
     ``payload-broken`` names a coding that could not be undone in full. A response without an id is referred to

@@ -73,6 +73,9 @@ def test_derivatives_name_their_source(spark):
     assert text.refers_to == facts.refers_to == "<urn:uuid:1>" and text.source_headers["x-a"] == "1, 2"
     assert text.source_digest == warc_derivatives.digest(page) and text.block_digest == warc_derivatives.digest(b"One two\nnext")
     head, _, rest = bytes(text.record).partition(b"\r\n\r\n")
+    written = bytes(facts.record)
+    assert b"source-status: 200\r\nsource-header: content-type: text/html\r\nsource-header: x-a: 1, 2\r\n" in written
+    assert f"source-payload-digest: {warc_derivatives.digest(page)}\r\n".encode() in written
     assert rest == b"One two\nnext\r\n\r\n" and b"Content-Length: 12" in head and b"WARC-Refers-To: <urn:uuid:1>" in head
 
 
