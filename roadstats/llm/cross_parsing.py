@@ -170,14 +170,17 @@ def sample_languages(labelled: DataFrame, docs_per_language: int = 64, chars_per
 
     About ``docs_per_language`` different texts are chosen by a hash, however
     often each is repeated, and up to ``chars_per_doc`` characters of each are
-    taken, so the model's size depends on the number of languages alone.
+    taken, so the model's size depends on the number of languages alone. They
+    start at a place chosen by the hash, as many texts may open alike.
     """
     labelled = labelled.filter("lang is not null and text is not null").withColumn("__hash", F.xxhash64("text"))
     texts = F.greatest(F.approx_count_distinct("__hash"), F.lit(1))
     share = labelled.groupBy("lang").agg(F.least(F.lit(1.0), docs_per_language / texts).alias("share"))
     chance = F.shiftrightunsigned("__hash", 11) / 2.0**53
     chosen = labelled.join(F.broadcast(share), "lang").filter(chance < F.col("share"))  # one row per language
-    chosen = chosen.select("lang", F.substring("text", 1, chars_per_doc).alias("text")).distinct()
+    places = F.greatest(F.length("text") - chars_per_doc + 1, F.lit(1))
+    start = (F.pmod("__hash", places) + 1).cast("int")
+    chosen = chosen.select("lang", F.substring("text", start, F.lit(chars_per_doc)).alias("text")).distinct()
     samples: dict[str, list[str]] = {}
     for row in chosen.orderBy("lang", "text").collect():
         samples.setdefault(row.lang, []).append(row.text)

@@ -103,3 +103,10 @@ def test_a_text_repeated_often_does_not_crowd_out_a_language(spark):
     rows = [("the same text again", "en")] * 5000 + [(f"another text number {i}", "en") for i in range(20)]
     samples = cross_parsing.sample_languages(spark.createDataFrame(rows, "text string, lang string"), docs_per_language=64)
     assert len(samples["en"]) == 21
+
+
+def test_samples_are_not_all_taken_from_the_start_of_texts(spark):
+    rows = [("shared opening " * 10 + f"{i} " * 500, "en") for i in range(100, 140)] + [("short", "en")]
+    samples = cross_parsing.sample_languages(spark.createDataFrame(rows, "text string, lang string"), chars_per_doc=100)["en"]
+    assert len(samples) == 41 and "short" in samples and all(len(s) == 100 for s in samples if s != "short")
+    assert sum("opening" in s for s in samples) < 20
