@@ -5,8 +5,8 @@ outliers in text quality, keep one of each group of near-duplicates, repeat or
 thin out documents so that sources reach their weights, and pack what is left
 into sequences. Each stage reads what the one before it kept.
 
-Documents are told apart by ``doc_id``: rows without one are left out by the
-first stage, and rows that share one share its verdicts. Null texts are
+Documents are told apart by ``row_id``, which the first stage adds, so rows
+without a ``doc_id`` or with the same one are judged one by one. Null texts are
 dropped with the texts of no language. An empty table passes through empty.
 """
 
@@ -27,34 +27,40 @@ from roadstats.llm.tokens import tokenizer_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose text has a language; it is learned from the labelled ones."""
-    found = identify_documents(docs.filter("doc_id is not null"), docs.select("text", "lang"))
-    return found.filter(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """Documents whose text has a language; it is learned from the labelled ones.
+
+    ``row_id`` numbers them in the order of ``doc_id``, those without one last.
+    """
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("row_id", F.monotonically_increasing_id())
+    found = identify_documents(ordered, docs.select("text", "lang"))
+    return found.filter(F.col("lang_pred") != UNKNOWN).select(*ordered.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     judged = judge(written(text_statistics(docs).drop("text"), "statistics"))
-    return docs.join(judged.filter("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(judged.filter("kept").select("row_id"), "row_id", "left_semi").select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
-    first = near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    first = near_duplicates(docs, key="row_id").filter("row_id = component_id").select("row_id")
+    return docs.join(first, "row_id", "left_semi").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources have weights 1, 2, 3 in turn."""
-    sized = written(docs.select("doc_id", "source", n_words_of(F.col("text")).alias("size")), "mix-sizes")
-    copies = mix_sources(sized, [1, 2, 3]).groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    sized = written(docs.select("row_id", "source", n_words_of(F.col("text")).alias("size")), "mix-sizes")
+    copies = mix_sources(sized, [1, 2, 3], key="row_id").filter("copies > 0").select("row_id", "copies")
+    repeated = docs.join(copies, "row_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of all documents with their places in sequences of 4,096 tokens."""
-    return pack_documents(docs, tokenizer_path())
+    named = docs.withColumn("doc_id", F.col("doc_id").cast("string"))  # pandas would round large numbers beside nulls
+    return pack_documents(named, tokenizer_path()).withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
