@@ -36,6 +36,8 @@ SHIFTS = {
 }
 ACCEPTING = ("start", "answered")
 SOUND_PAIRS = {"su", "ua", "au"}
+#: Any top can go on as any other does after two insertions and one deletion, so stacks dearer than that are dropped.
+SLACK = 2 * INSERT + DELETE
 #: Length of an audit at which the part that all stacks share is put aside.
 SHARED = 4096
 
@@ -99,9 +101,10 @@ class Parser:
                 after = SHIFTS.get((top, initial))
                 if after:
                     self._merge(tops, after, stack.edit(REROLE + extra, "R", f"{other}:{text}"))
-        self.tops = tops
+        limit = min(s.cost for s in tops.values()) + SLACK
+        self.tops = {top: s for top, s in tops.items() if s.cost <= limit}
         self._insert()
-        if len(tops["start"].audit) > SHARED:
+        if max(len(s.audit) for s in self.tops.values()) > SHARED:
             same = os.path.commonprefix([s.audit for s in self.tops.values()])
             self.shared.append(same)
             for stack in self.tops.values():

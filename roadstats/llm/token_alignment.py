@@ -18,6 +18,7 @@ import os
 import re
 import sys
 from collections.abc import Iterator
+from itertools import chain
 from types import ModuleType
 
 import numpy as np
@@ -31,7 +32,8 @@ from roadstats.llm.common import read_documents, written
 from roadstats.llm.tokens import tokenizer_path
 
 #: Words and texts' links that one worker remembers before it starts anew.
-CACHED_WORDS, CACHED_LINKS = 250_000, 4_000_000
+CACHED_WORDS, CACHED_LINKS = 500_000, 8_000_000
+TEXTS_AT_ONCE = 256
 #: Most frequent pairs whose counts are sent to every worker (16 bytes each); the others are joined.
 FREQUENT_PAIRS = 1 << 20
 #: Pairs gathered by a task before they are summed.
@@ -67,15 +69,17 @@ class WordAligner:
         ]
         if any("\n" in p or "▁" in p.lstrip("▁") for p in pieces):
             raise ValueError(f"{b_path} has pieces that cross the end of a word")
+        #: Each id as text, followed by a comma or by the end of A's part, of a group or of a word.
+        self.marked = [f"{i}{mark}" for i in range(max(len(self.a_bytes), len(pieces))) for mark in ",|;\n"]
         self.forget()
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
         self.groups: list[str] = []
-        self.facts: list[tuple[int, int, int, int, bool, bool]] = []  # n_a, n_b, n_groups, n_links, faithful, needs a careful cut
-        self.links: list[np.ndarray] = []
-        self.n_links = 0
-        self.table = np.zeros((0, 6), np.int64)
+        #: Pairs of all words in a row, and where those of each word begin
+        self.links, self.first, self.n_links = np.zeros(1024, np.int64), np.zeros(1024, np.int64), 0
+        #: n_a, n_b, n_groups, n_links, whether both give the word back, whether it has blanks at an edge
+        self.facts = np.zeros((1024, 6), np.int64)
 
     def a_ends(self, word: str, ids: list[int], spans: list[tuple[int, int]]) -> list[int]:
         """Byte on which each A token ends: its span's end, or its own bytes where it shares a character."""
@@ -83,7 +87,7 @@ class WordAligner:
             return [end for _, end in spans]
         at = [0]
         for c in word:
-            at.append(at[-1] + len(c.encode("utf-8", "surrogatepass")))
+            at.append(at[-1] + len(c.encode()))
         ends, here = [], 0
         for i, (token, (_, end)) in enumerate(zip(ids, spans)):
             shared = i + 1 < len(spans) and spans[i + 1][0] < end
@@ -95,46 +99,79 @@ class WordAligner:
         """Byte on which each B token ends; bytes of one character all but the last have empty spans."""
         ends, here = [], 0
         for piece in pieces:
-            apart = piece.begin == piece.end
-            here = here + len(self.b_bytes[piece.id]) if apart else piece.end + shift
+            begin, end = piece.begin, piece.end
+            here = here + len(self.b_bytes[piece.id]) if begin == end else end + shift
             ends.append(here)
         return ends
 
     def learn(self, words: list[str]) -> None:
         """Align new words, each with the blank or line feed before it."""
-        first = self.a.encode_batch(words, add_special_tokens=False)
+        ours = self.a.encode_batch(words, add_special_tokens=False)
         # B adds a blank of its own, which takes the place of the word's or is dropped before a line feed.
-        second = self.b.encode([w[1:] if w[0] == " " else w for w in words], return_type="proto", num_threads=1)
-        width = len(self.b_bytes)
-        for word, ours, theirs in zip(words, first, second):
-            whole = word.encode("utf-8", "surrogatepass")
-            lost = 0 if word[0] == " " else 1
-            a, pieces = ours.ids, theirs.pieces[lost:]
-            b = [p.id for p in pieces]
-            faithful = (
-                b"".join([self.a_bytes[i] for i in a]) == whole == b"".join([self.b_bytes[i] for i in b])
-            )
-            links, text, n_groups = [], [], 0
-            if faithful:
-                a_ends, b_ends = self.a_ends(word, a, ours.offsets), self.b_ends(pieces, 1 - lost)
-                i = j = a_from = b_from = 0
-                while i < len(a):
-                    links.append(a[i] * width + b[j])
-                    if a_ends[i] == b_ends[j]:
-                        i, j = i + 1, j + 1
-                        text.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
-                        a_from, b_from, n_groups = i, j, n_groups + 1
-                    elif a_ends[i] < b_ends[j]:
-                        i += 1
-                    else:
-                        j += 1
-            self.number[word] = len(self.groups)
-            self.groups.append(";".join(text))
-            odd = word[1:2].isspace() or word[-1].isspace()
-            self.facts.append((len(a), len(b), n_groups, len(links), faithful, odd))
-            self.links.append(np.array(links, np.int64))
-            self.n_links += len(links)
-        self.table = np.concatenate([self.table, np.array(self.facts[len(self.table) :], np.int64).reshape(-1, 6)])
+        theirs = self.b.encode([w[1:] if w[0] == " " else w for w in words], return_type="proto", num_threads=1)
+        pieces = [t.pieces if w[0] == " " else t.pieces[1:] for w, t in zip(words, theirs)]
+        a_ids, b_ids = [e.ids for e in ours], [[p.id for p in its] for its in pieces]
+        start, whole = len(self.groups), [w.encode() for w in words]
+        sound = range(len(words))
+        if not b"".join(whole) == self._bytes(a_ids, self.a_bytes) == self._bytes(b_ids, self.b_bytes):
+            sound = [i for i in sound if whole[i] == self._bytes(a_ids[i : i + 1], self.a_bytes) == self._bytes(b_ids[i : i + 1], self.b_bytes)]
+        if start + len(words) > len(self.facts):
+            self.facts = np.resize(self.facts, (2 * (start + len(words)), 6))
+            self.first = np.resize(self.first, len(self.facts))
+        facts = self.facts[start : start + len(words)]
+        facts[:] = 0
+        facts[:, 5] = [w[1:2].isspace() or w[-1].isspace() for w in words]
+        self.number |= zip(words, range(start, start + len(words)))
+        self.groups += [""] * len(words)
+        if not sound:
+            return
+        sizes = np.array([len(whole[i]) for i in sound])
+        ends = sizes.cumsum()
+
+        def joined(lists: list[list[int]]) -> np.ndarray:
+            return np.fromiter(chain.from_iterable(lists), np.int64)
+
+        a, b = [a_ids[i] for i in sound], [b_ids[i] for i in sound]
+        a_at = joined([self.a_ends(words[i], a_ids[i], ours[i].offsets) for i in sound])
+        b_at = joined([self.b_ends(pieces[i], words[i][0] == " ") for i in sound])
+        a_at += np.repeat(ends - sizes, list(map(len, a)))
+        b_at += np.repeat(ends - sizes, list(map(len, b)))
+        self._cut(joined(a), joined(b), a_at, b_at, np.array(sound), ends, start, facts)
+
+    @staticmethod
+    def _bytes(ids: list[list[int]], known: list[bytes]) -> bytes:
+        return b"".join(map(known.__getitem__, chain.from_iterable(ids)))
+
+    def _cut(self, a_ids, b_ids, a_at, b_at, rows, ends, start, facts) -> None:
+        """Groups and links of many words in a row, whose tokens end on the given bytes."""
+        in_a, in_b = np.zeros((2, ends[-1] + 1), bool)
+        in_a[a_at], in_b[b_at] = True, True
+        both, a_before, b_before = in_a & in_b, in_a.cumsum(), in_b.cumsum()
+        # Between neighbouring ends, of whichever tokenizer, lie the bytes of exactly one linked pair.
+        atoms = np.flatnonzero(in_a | in_b)
+        links = a_ids[a_before[atoms - 1]] * len(self.b_bytes) + b_ids[b_before[atoms - 1]]
+        cuts = both.cumsum()
+        upto = [a_before[ends], b_before[ends], cuts[ends], np.searchsorted(atoms, ends, side="right")]
+        facts[rows, :4] = np.diff(np.array(upto), axis=1, prepend=0).T
+        facts[rows, 4] = 1
+        self.first[start + rows] = self.n_links + upto[3] - facts[rows, 3]
+        if self.n_links + len(links) > len(self.links):
+            self.links = np.resize(self.links, 2 * (self.n_links + len(links)))
+        self.links[self.n_links : self.n_links + len(links)] = links
+        self.n_links += len(links)
+        # A's ids of a group, then B's; a token is followed by a mark that tells what comes next.
+        a_mark, b_mark = both[a_at] * 1, both[b_at] * 2
+        b_mark[upto[1] - 1] = 3
+        group = np.concatenate([2 * cuts[a_at - 1], 2 * cuts[b_at - 1] + 1])
+        written = np.concatenate([a_ids, b_ids]) * 4 + np.concatenate([a_mark, b_mark])
+        text = "".join(map(self.marked.__getitem__, written[np.argsort(group, kind="stable")].tolist()))
+        for row, groups in zip((start + rows).tolist(), text.split("\n")):
+            self.groups[row] = groups
+
+    def links_of(self, words: np.ndarray) -> np.ndarray:
+        """The linked pairs of the words with these numbers, one after another."""
+        sizes = self.facts[words, 3]
+        return self.links[np.repeat(self.first[words] - sizes.cumsum() + sizes, sizes) + np.arange(sizes.sum())]
 
     def numbers(self, words: list[str]) -> np.ndarray:
         try:
@@ -143,18 +180,28 @@ class WordAligner:
             self.learn(sorted(set(words).difference(self.number)))
         return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
 
-    def align(self, text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
+    @staticmethod
+    def words(text: str) -> list[str]:
+        """The text's words at single blanks and line feeds, each with the one before it."""
+        return [w if w[:1] == "\n" else f" {w}" for w in f" {text}".replace("\n", " \n").split(" ")[1:]]
+
+    def prepare(self, texts: list[str]) -> None:
+        """Learn the new words of many texts at once, which is faster than text by text."""
+        if len(self.groups) > CACHED_WORDS or self.n_links > CACHED_LINKS:
+            self.forget()
+        new = {w for text in texts for w in self.words(text)}.difference(self.number)
+        if new:
+            self.learn(sorted(new))
+
+    def align(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """(numbers of the words in order, their facts); None where the text has no tokens."""
         if not text:
             return None
-        if len(self.groups) > CACHED_WORDS or self.n_links > CACHED_LINKS:
-            self.forget()
-        words = f" {text}".replace("\n", " \n").split(" ")[1:]
-        found = self.numbers([w if w[:1] == "\n" else f" {w}" for w in words])
-        facts = self.table[found]
+        found = self.numbers(self.words(text))
+        facts = self.facts[found]
         if facts[:, 5].any():  # runs of blanks: cut only where a single blank stands alone
             found = self.numbers(CUT.split(f" {text}"))
-            facts = self.table[found]
+            facts = self.facts[found]
         return (found, facts) if facts[:, 4].all() else None
 
 
@@ -166,31 +213,32 @@ def worker_aligner(a_path: str, b_path: str) -> WordAligner:
     return kept[a_path, b_path]
 
 
+def aligned_row(aligner: WordAligner, text: str, digest: bool) -> tuple:
+    """Counts, groups, and the distinct linked pairs of a text with their numbers."""
+    found = aligner.align(text)
+    if found is None:
+        return 0, 0, 0, 0, "", b"", b""
+    words, facts = found
+    groups = ";".join(map(aligner.groups.__getitem__, words.tolist()))
+    pairs, times = np.unique(aligner.links_of(words), return_counts=True)
+    return (
+        *facts[:, :4].sum(axis=0).tolist(),
+        hashlib.sha256(groups.encode()).hexdigest() if digest else groups,
+        pairs.astype("<u4").tobytes(),
+        times.astype("<u4").tobytes(),
+    )
+
+
 def _aligned(a_path: str, b_path: str, digest: bool):
     """Column function: counts, groups and linked pairs of a text."""
 
     @F.arrow_udf("struct<n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, pairs binary, times binary>")
     def align(texts: pa.Array) -> pa.Array:
         aligner, rows = worker_aligner(a_path, b_path), []
-        for text in texts:
-            found = aligner.align(text.as_py())
-            if found is None:
-                rows.append((0, 0, 0, 0, "", b"", b""))
-                continue
-            words, facts = found
-            groups = ";".join(map(aligner.groups.__getitem__, words.tolist()))
-            distinct, times = np.unique(words, return_counts=True)
-            links = [aligner.links[w] for w in distinct.tolist()]
-            pairs, at = np.unique(np.concatenate(links), return_inverse=True)
-            times = np.bincount(at, np.repeat(times, list(map(len, links))), len(pairs))
-            rows.append(
-                (
-                    *facts[:, :4].sum(axis=0).tolist(),
-                    hashlib.sha256(groups.encode()).hexdigest() if digest else groups,
-                    pairs.astype("<u4").tobytes(),
-                    times.astype("<u4").tobytes(),
-                )
-            )
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            part = [t or "" for t in texts[start : start + TEXTS_AT_ONCE].to_pylist()]
+            aligner.prepare(part)
+            rows += [aligned_row(aligner, text, digest) for text in part]
         kinds = [pa.int64()] * 4 + [pa.string(), pa.binary(), pa.binary()]
         columns = zip(*rows) if rows else [[]] * 7
         return pa.StructArray.from_arrays(
