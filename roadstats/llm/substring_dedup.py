@@ -336,8 +336,10 @@ def remove_repeats(docs: DataFrame, size: int = 35) -> DataFrame:
     results = ["n_words", "n_removed", "kept"]
     text, content = F.col("text").cast("binary"), F.xxhash64("text").alias("content")
     anchors = written(docs.select(content, _anchors(size)(text).alias("anchors")), "anchors").filter(F.size("anchors") > 0)
-    each = anchors.select("content", F.explode("anchors").alias("anchor"))
-    repeated = each.groupBy("anchor").count().filter("count > 1").withColumn("many", F.col("count") > FREQUENT)
+    counts = anchors.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count()
+    # Written, so that the join can split the rows of a very frequent anchor.
+    repeated = written(counts.filter("count > 1").withColumn("many", F.col("count") > FREQUENT), "repeated-anchors")
+    each = anchors.select("content", F.explode(F.array_distinct("anchors")).alias("anchor"))
     held = each.join(repeated, "anchor").groupBy("content")
     # A text's own anchors, so no list grows beyond its text.
     hits = held.agg(
