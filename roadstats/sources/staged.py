@@ -75,7 +75,7 @@ def publish(spark: SparkSession, written: str, target: str) -> None:
     files.rename(source, goal, options)
 
 
-def write_once(df: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> bool:
+def write_once(df: DataFrame, folder: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> bool:
     """Write ``df`` to ``folder`` unless that was done before; returns whether it wrote.
 
     Every attempt writes to a folder of its own, which readers of the parent
@@ -88,7 +88,8 @@ def write_once(df: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -
         return False
     parent, _, name = folder.rpartition("/")
     attempt = f"{parent}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(attempt)
+    writer = df.write.format(fmt).mode("errorifexists").partitionBy(*partition_by)
+    (writer.option("ignoreNullFields", "false") if fmt == "json" else writer).save(attempt)
     publish(df.sparkSession, attempt, folder)
     return True
 

@@ -10,15 +10,14 @@ simply add to their own hour.
 Each micro-batch's contributions are summed per road and hour and written to
 ``<root>/deltas/batch=<id>`` once; a replay of a committed batch writes
 nothing, so restarts never double count. The rollup is the sum of all
-deltas per road and hour; alerts are re-evaluated for the road-hours a batch
-touched and written to ``<root>/alerts/batch=<id>``. A replayed batch whose
-folders were already committed is skipped. ``compact`` folds committed
-batches into a snapshot so that reads stay proportional to recent batches.
+deltas per road and hour, and the alerts are its congested road-hours, so a
+late event revises both at once. ``compact`` folds committed batches into a
+snapshot so that reads stay proportional to recent batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -107,18 +106,10 @@ class HourlyRollupStream:
     def deltas_path(self) -> str:
         return f"{self.root}/deltas"
 
-    @property
-    def alerts_path(self) -> str:
-        return f"{self.root}/alerts"
-
     @property
     def snapshots_path(self) -> str:
         return f"{self.root}/snapshots"
 
-    @property
-    def alert_snapshots_path(self) -> str:
-        return f"{self.root}/alert_snapshots"
-
     def _snapshot_upto(self, limit: int | None) -> int | None:
         """Newest committed snapshot covering batches up to ``limit`` (any when None)."""
         if not is_committed_any(self.spark, self.snapshots_path):
@@ -128,20 +119,16 @@ class HourlyRollupStream:
             snaps = snaps.where(F.col("upto") <= limit)
         return snaps.agg(F.max("upto")).first()[0]
 
-    def _history(self, upto_batch: int | None = None, dates: list[str] | None = None) -> DataFrame:
+    def _history(self, upto_batch: int | None = None) -> DataFrame:
         """Summable rows for batches up to ``upto_batch``: a snapshot plus the deltas after it."""
         columns = ["road_id", "hour_us", *_DELTA_COLUMNS]
         snap = self._snapshot_upto(upto_batch)
         deltas = self.spark.read.parquet(self.deltas_path)
         if upto_batch is not None:
             deltas = deltas.where(F.col("batch") <= upto_batch)
-        if dates is not None:
-            deltas = deltas.where(F.col("dt").isin(dates))
         if snap is None:
             return deltas.select(*columns)
         base = self.spark.read.parquet(self.snapshots_path).where(F.col("upto") == snap)
-        if dates is not None:
-            base = base.where(F.col("dt").isin(dates))
         return base.select(*columns).unionByName(
             deltas.where(F.col("batch") > snap).select(*columns)
         )
@@ -149,8 +136,8 @@ class HourlyRollupStream:
     def compact(self) -> int | None:
         """Fold every committed batch into a snapshot; returns the last batch folded in.
 
-        Views and per-batch re-evaluation then read the newest snapshot plus
-        the batches after it instead of every batch since the start. Older
+        Views then read the newest snapshot plus the batches after it instead
+        of every batch since the start. Older
         snapshots and batch folders are left in place for readers holding them.
         """
         if not is_committed_any(self.spark, self.deltas_path):
@@ -160,34 +147,10 @@ class HourlyRollupStream:
             "dt", tp.utc_dt(F.timestamp_micros("hour_us"))
         )
         write_once(folded, f"{self.snapshots_path}/upto={upto}", ("dt",))
-        if is_committed_any(self.spark, self.alerts_path):
-            latest = self._latest_alerts(upto).withColumn("batch", F.lit(upto).cast("int"))
-            write_once(latest, f"{self.alert_snapshots_path}/upto={upto}")
         return upto
 
     def _write_batch(self, contrib: DataFrame, batch_id: int) -> None:
-        deltas = _batch_deltas(contrib).persist()
-        try:
-            write_once(deltas, f"{self.deltas_path}/batch={batch_id}", ("dt",))
-            touched = deltas.select("road_id", "hour_us")
-            # Only the UTC dates this batch touched are read back: a short,
-            # bounded list that prunes every earlier batch's date folders.
-            dates = [r.dt for r in deltas.select("dt").distinct().collect()]
-            current = _figures(
-                _summed(
-                    self._history(batch_id, dates).join(touched, ["road_id", "hour_us"], "left_semi")
-                )
-            )
-            status = touched.withColumn("hour_ts", F.timestamp_micros("hour_us")).join(
-                current, ["road_id", "hour_ts"], "left"
-            ).where(F.col("road_id").isNotNull())
-            alerts = status.select(
-                "road_id", "hour_ts", "avg_speed", "vehicle_count",
-                is_congested("avg_speed", self.threshold).alias("congested"),
-            )
-            write_once(alerts, f"{self.alerts_path}/batch={batch_id}")
-        finally:
-            deltas.unpersist()
+        write_once(_batch_deltas(contrib), f"{self.deltas_path}/batch={batch_id}", ("dt",))
 
     def start(
         self, events: DataFrame, available_now: bool = False, trigger_seconds: int = 60
@@ -209,32 +172,7 @@ class HourlyRollupStream:
         """The current hourly rollup: one row per road and UTC hour."""
         return _figures(_summed(self._history()))
 
-    def _latest_alerts(self, upto_batch: int | None = None) -> DataFrame:
-        """Latest evaluation per road-hour: the newest alert snapshot plus later batches."""
-        columns = ["road_id", "hour_ts", "avg_speed", "vehicle_count", "congested", "batch"]
-        batches = self.spark.read.parquet(self.alerts_path)
-        if upto_batch is not None:
-            batches = batches.where(F.col("batch") <= upto_batch)
-        rows = batches.select(*columns)
-        if is_committed_any(self.spark, self.alert_snapshots_path):
-            snaps = self.spark.read.parquet(self.alert_snapshots_path)
-            if upto_batch is not None:
-                snaps = snaps.where(F.col("upto") <= upto_batch)
-            newest = snaps.agg(F.max("upto")).first()[0]
-            if newest is not None:
-                base = snaps.where(F.col("upto") == newest).select(*columns)
-                rows = base.unionByName(batches.where(F.col("batch") > newest).select(*columns))
-        latest = Window.partitionBy("road_id", "hour_ts").orderBy(F.desc("batch"))
-        return (
-            rows.withColumn("_n", F.row_number().over(latest))
-            .where(F.col("_n") == 1)
-            .select("road_id", "hour_ts", "avg_speed", "vehicle_count", "congested")
-        )
-
     def alerts(self) -> DataFrame:
-        """Road-hours whose latest evaluation is congested."""
-        return (
-            self._latest_alerts()
-            .where(F.col("congested"))
-            .select("road_id", "hour_ts", "avg_speed", "vehicle_count")
-        )
+        """The road-hours that are congested by all events so far."""
+        congested = is_congested("avg_speed", self.threshold) & F.col("road_id").isNotNull()
+        return self.rollup().where(congested).select("road_id", "hour_ts", "avg_speed", "vehicle_count")
