@@ -7,7 +7,6 @@ on a cluster) or a process-local database, and return the job's result.
 
 from __future__ import annotations
 
-import math
 import uuid
 from dataclasses import dataclass
 
@@ -183,11 +182,12 @@ def run_feed_ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roundtrip_hourly_jdbc(
-    spark: SparkSession, hourly: DataFrame, url: str, table: str, slices: int = 8
+    spark: SparkSession, hourly: DataFrame, url: str, table: str, slices: int = 8, options: dict[str, str] | None = None
 ) -> DataFrame:
     """Replace the database table's rows with ``hourly`` and read them back in slices of hour_ts."""
-    jdbc.write_jdbc(jdbc.encode_for(hourly.select(*HOURLY_COLUMNS), url), url, table, mode="overwrite")
-    return jdbc.decode_as(jdbc.read_jdbc_sliced(spark, url, table, "hour_ts", slices), HOURLY)
+    rows = jdbc.encode_for(hourly.select(*HOURLY_COLUMNS), url)
+    jdbc.write_jdbc(rows, url, table, mode="overwrite", options=options)
+    return jdbc.decode_as(jdbc.read_jdbc_sliced(spark, url, table, "hour_ts", slices, options), HOURLY)
 
 
 def run_hourly_jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,41 +197,42 @@ def run_hourly_jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dealt_out(rows: DataFrame, n: int, most: int) -> DataFrame:
-    """The ``n`` ``rows`` in partitions of at most ``most``.
-
-    Each of the ``k`` partitions of ``rows``, which must be fewer than
-    ``most``, gives all new ones equally many rows, or one more to some. A new
-    partition thus gets at most ``n / parts + k``.
-    """
-    return rows.repartition(max(1, math.ceil(n / (most - rows.rdd.getNumPartitions()))))
+def one_file_per_task(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a folder of Parquet files with a task for each, however small they are."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    # A scan puts files together until their sizes and opening costs fill a partition.
+    session.conf.set("spark.sql.files.openCostInBytes", session.conf.get("spark.sql.files.maxPartitionBytes"))
+    return session.read.parquet(path)
 
 
 def load_hourly_db(
-    spark: SparkSession, hourly: DataFrame, url: str, table: str, batch_size: int = 5000
+    spark: SparkSession, hourly: DataFrame, url: str, table: str, batch_size: int = 5000, options: dict[str, str] | None = None
 ) -> int:
     """Clean stored rows and append them, committing at most ``batch_size`` rows at a time.
 
-    Spark commits each write task's partition as one transaction, so that a
-    repeated task loads nothing twice. Returns the number of rows loaded.
+    The cleaned rows are written as files of at most ``batch_size`` rows, and
+    each file is loaded by one task, which Spark commits as one transaction. So
+    a repeated task loads nothing twice. Returns the number of rows loaded.
     """
-    cleaned = quality.clean_hourly(hourly).coalesce(max(1, batch_size // 10)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n = cleaned.count()
-        jdbc.write_jdbc(
-            jdbc.encode_for(dealt_out(cleaned, n, batch_size), url), url, table,
-            mode="append", batch_size=batch_size,
-        )
-    finally:
-        cleaned.unpersist()
-    return n
+    path = fresh_dir(spark, "hourly-load")
+    quality.clean_hourly(hourly).write.option("maxRecordsPerFile", str(batch_size)).parquet(path)
+    staged = one_file_per_task(spark, path)
+    jdbc.write_jdbc(jdbc.encode_for(staged, url), url, table, batch_size=batch_size, options=options)
+    return staged.count()
 
 
-def run_hourly_db_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    url = jdbc.process_local_url(table_name("roadstats"))
-    table = "TRAFFIC_HOURLY_STATS"
-    load_hourly_db(spark, read_hourly(spark, data_dir), url, table)
-    return jdbc.decode_as(jdbc.read_jdbc_sliced(spark, url, table, "hour_ts"), HOURLY)
+def run_hourly_db_load(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    db_table: str = "TRAFFIC_HOURLY_STATS",
+    db_options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Load the stored hourly figures into the table at ``url``, or into a new process-local database."""
+    url = url or jdbc.process_local_url(table_name("roadstats"))
+    load_hourly_db(spark, read_hourly(spark, data_dir), url, db_table, options=db_options)
+    return jdbc.decode_as(jdbc.read_jdbc_sliced(spark, url, db_table, "hour_ts", options=db_options), HOURLY)
 
 
 # --------------------------------------------------------- refresh job
@@ -275,6 +276,7 @@ def refresh_hourly(
     root: str,
     url: str,
     db_table: str,
+    db_options: dict[str, str] | None = None,
 ) -> RefreshResult:
     """Recompute the curated hourly table, replace both sinks, then run the curated reports.
 
@@ -294,7 +296,7 @@ def refresh_hourly(
         checked.where(F.size("reasons") > 0).write.mode("errorifexists").parquet(rejects_path)
     finally:
         checked.unpersist()
-    jdbc.write_jdbc(jdbc.encode_for(written, url), url, db_table, mode="overwrite")
+    jdbc.write_jdbc(jdbc.encode_for(written, url), url, db_table, mode="overwrite", options=db_options)
 
     def reported(name: str, report: DataFrame) -> DataFrame:
         path = f"{root}/reports/{name}-{uuid.uuid4().hex[:8]}"
@@ -310,15 +312,28 @@ def refresh_hourly(
     )
 
 
-def run_hourly_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_hourly_refresh_job(
+    spark: SparkSession,
+    data_dir: str,
+    database: str | None = None,
+    root: str | None = None,
+    url: str | None = None,
+    db_table: str = "TRAFFIC_HOURLY_STATS",
+    db_options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Refresh the hourly table of ``database``, whose files lie under ``root``, and the table at ``url``.
+
+    What is not given is made anew for this run.
+    """
     result = refresh_hourly(
         spark,
         read_events(spark, data_dir),
         read_roads(spark, data_dir),
-        table_name("roadstats"),
-        fresh_dir(spark, "hourly-refresh"),
-        jdbc.process_local_url(table_name("roadstats")),
-        "TRAFFIC_HOURLY_STATS",
+        database or table_name("roadstats"),
+        root or fresh_dir(spark, "hourly-refresh"),
+        url or jdbc.process_local_url(table_name("roadstats")),
+        db_table,
+        db_options,
     )
     return result.written.select(*HOURLY_COLUMNS)
 

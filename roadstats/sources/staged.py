@@ -48,6 +48,12 @@ def replace_table(
     return spark.table(table)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; errors other than its absence are raised."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a completed Spark write already produced ``folder`` (its success marker exists)."""
     from pyspark.errors import AnalysisException

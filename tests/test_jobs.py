@@ -186,12 +186,6 @@ def test_db_load_cleans_and_appends(spark, odd):
     assert_same_rows(back.collect(), quality.clean_hourly(hourly).collect())
 
 
-def test_no_commit_exceeds_its_size(spark):
-    rows = spark.range(0, 9_999, 1, 7)
-    sizes = [r["count"] for r in storage.dealt_out(rows, 9_999, 100).groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 9_999 and max(sizes) <= 100
-
-
 def test_refresh_job_keeps_valid_known_rows(spark, sf001):
     result = storage.refresh_hourly(
         spark, read_events(spark, sf001), read_roads(spark, sf001), "refresh_test",
