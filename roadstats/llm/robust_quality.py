@@ -1,10 +1,12 @@
 """Quality rules: robust multivariate outliers among documents of one language and source.
 
 Each document becomes a short vector of transformed text statistics. For every
-group of documents the minimum-covariance-determinant estimate of centre and
-scatter is found by concentration steps: fit the half of the group that lies
-closest to the current estimate, and repeat. Documents whose Mahalanobis
-distance from that estimate is beyond a chi-square quantile are rejected.
+group of documents, the half whose covariance has the least determinant gives
+centre and scatter. It is searched for by concentration steps: fit the half that
+lies closest to the current estimate, and repeat. Many random starts take their
+first steps on a sample of the group; the best go on over all its documents until
+nothing changes. Documents whose Mahalanobis distance from the estimate is beyond
+a chi-square quantile are rejected.
 Everything runs as DataFrame expressions.
 """
 
@@ -12,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadstats.llm.common import read_documents, words_of, written
@@ -23,6 +25,10 @@ STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 #: Vector components and, for each, the spread below which differences are immaterial.
 COMPONENTS = {"word_length": 0.05, "symbols": 0.05, "dup_lines": 0.1, "repeats": 0.1}
 
+#: Rows of a group on which all starts take their first steps, rows that a start is drawn from,
+#: starts that go on over the whole group, steps of each phase and of the last one at most.
+SAMPLE, SUBSET, FINALISTS, FIRST_STEPS, LAST_STEPS = 300, 6, 3, 2, 30
+
 
 def chi2_cdf(x: float, dof: int) -> float:
     """Chi-square distribution function for an even number of degrees of freedom."""
@@ -134,36 +140,65 @@ def _chain(df: DataFrame, steps: list[dict[str, Column]]) -> DataFrame:
     return df
 
 
-def _estimates(vectors: DataFrame, coverage: float, steps: int) -> DataFrame:
-    """Centre and Cholesky factor of the scatter of each group, by concentration steps."""
-    floors = list(COMPONENTS.values())
-    p = len(floors)
-    pairs = [(i, j) for i in range(p) for j in range(i + 1)]
-    triangle = [f"__l{i}{j}" for i, j in pairs]
-    keep = ["__group", *(f"__m{i}" for i in range(p)), *triangle]
-    consistency = coverage / chi2_cdf(chi2_quantile(coverage, p), p + 2)
+def _triangle() -> list[tuple[int, int]]:
+    return [(i, j) for i in range(len(COMPONENTS)) for j in range(i + 1)]
+
 
-    medians = vectors.groupBy("__group").agg(*(F.percentile_approx(f"__x{i}", 0.5, 10000).alias(f"__m{i}") for i in range(p)))
-    medians = written(medians, "medians")
-    spreads = vectors.join(medians, "__group").groupBy("__group", *(f"__m{i}" for i in range(p))).agg(
-        *(F.percentile_approx(F.abs(F.col(f"__x{i}") - F.col(f"__m{i}")), 0.5, 10000).alias(f"__s{i}") for i in range(p))
+def _fitted(rows: DataFrame, keys: list[str], factor: float = 1.0) -> DataFrame:
+    """Centre, Cholesky factor of the scatter, and its log-determinant ``__det``, for each of ``keys``."""
+    floors, p = list(COMPONENTS.values()), len(COMPONENTS)
+    moments = rows.groupBy(*keys).agg(
+        *(F.avg(f"__x{i}").alias(f"__m{i}") for i in range(p)),
+        *(F.covar_pop(f"__x{i}", f"__x{j}").alias(f"__v{i}{j}") for i, j in _triangle()),
     )
-    start = {f"__l{i}{j}": F.greatest(1.4826 * F.col(f"__s{i}"), F.lit(floors[i])) if i == j else F.lit(0.0) for i, j in pairs}
-    current = written(spreads.withColumns(start).select(*keep), "scatter")
-
-    for _ in range(steps):
-        near = _chain(vectors.join(current, "__group"), _distance(p))
-        # Written tables of one row per group are small enough to be broadcast, so no group meets in one task.
-        cuts = written(near.groupBy("__group").agg(F.percentile_approx("__d2", coverage, 10000).alias("__cut")), "cuts")
-        moments = near.join(cuts, "__group").filter("__d2 <= __cut").groupBy("__group").agg(
-            *(F.avg(f"__x{i}").alias(f"__m{i}") for i in range(p)),
-            *(F.covar_pop(f"__x{i}", f"__x{j}").alias(f"__v{i}{j}") for i, j in pairs),
-        )
-        scatter = {
-            f"__c{i}{j}": consistency * F.col(f"__v{i}{j}") + (floors[i] ** 2 if i == j else 0.0) for i, j in pairs
-        }
-        current = written(_chain(moments.withColumns(scatter), _cholesky(p)).select(*keep), "scatter")
-    return current
+    scatter = {f"__c{i}{j}": factor * F.col(f"__v{i}{j}") + (floors[i] ** 2 if i == j else 0.0) for i, j in _triangle()}
+    determinant = sum((2 * F.log(f"__l{i}{i}") for i in range(1, p)), 2 * F.log("__l00"))
+    names = [*keys, *(f"__m{i}" for i in range(p)), *(f"__l{i}{j}" for i, j in _triangle())]
+    return _chain(moments.withColumns(scatter), _cholesky(p)).select(*names, determinant.alias("__det"))
+
+
+def _concentrated(vectors: DataFrame, current: DataFrame, keys: list[str], coverage: float) -> DataFrame:
+    """The estimates after one step from the ``current`` ones: fit the share of the group closest to each."""
+    p = len(COMPONENTS)
+    near = _chain(vectors.join(current, "__group"), _distance(p))
+    # Written tables of few rows per group are small enough to be broadcast, so no group meets in one task.
+    cuts = written(near.groupBy(*keys).agg(F.percentile_approx("__d2", coverage, 10000).alias("__cut")), "cuts")
+    consistency = coverage / chi2_cdf(chi2_quantile(coverage, p), p + 2)
+    return written(_fitted(near.join(cuts, keys).filter("__d2 <= __cut"), keys, consistency), "scatter")
+
+
+def _best(current: DataFrame, n: int) -> DataFrame:
+    """The ``n`` estimates of each group with the least determinants."""
+    least = Window.partitionBy("__group").orderBy("__det", "__start")
+    return written(current.withColumn("__n", F.row_number().over(least)).filter(F.col("__n") <= n).drop("__n"), "best")
+
+
+def _estimates(vectors: DataFrame, coverage: float, starts: int) -> DataFrame:
+    """Minimum-determinant centre and scatter of each group of ``vectors`` (__group, __x0 ..., __u).
+
+    ``__u`` is a random number for each row. The sample of a group has about
+    ``SAMPLE`` rows and every start about ``SUBSET`` of them.
+    """
+    keys, share = ["__group", "__start"], lambda h: F.pmod(h, F.lit(1 << 30)) / (1 << 30)
+    sizes = written(vectors.groupBy("__group").agg(F.count(F.lit(1)).alias("__size")), "sizes")
+    sample = written(vectors.join(sizes, "__group").filter(share(F.col("__u")) * F.col("__size") < SAMPLE), "sample")
+    each = sample.withColumn("__start", F.explode(F.sequence(F.lit(1), F.lit(starts))))
+    chosen = share(F.xxhash64("__u", "__start")) * F.least("__size", F.lit(SAMPLE)) < SUBSET
+    current = written(_fitted(each.filter(chosen), keys), "starts")
+    for _ in range(FIRST_STEPS):
+        current = _concentrated(sample.drop("__size"), current, keys, coverage)
+    current = _best(current, FINALISTS)
+    for _ in range(FIRST_STEPS):
+        current = _concentrated(vectors, current, keys, coverage)
+    current = _best(current, 1)
+    for _ in range(LAST_STEPS):
+        after = _concentrated(vectors, current, keys, coverage)
+        both = after.join(current.select("__group", F.col("__det").alias("__before")), "__group")
+        moved = both.agg(F.max(F.abs(F.col("__det") - F.col("__before")))).first()[0]
+        current = after
+        if not moved or moved < 1e-6:
+            break
+    return current.drop("__start", "__det")
 
 
 def judge(
@@ -173,7 +208,7 @@ def judge(
     coverage: float = 0.5,
     tail: float = 1e-5,
     min_group: int = 200,
-    steps: int = 4,
+    starts: int = 100,
 ) -> DataFrame:
     """Add ``base_failed``, ``distance`` and ``kept`` to documents with text statistics.
 
@@ -186,9 +221,10 @@ def judge(
     label = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("null"))
     vectors = _vector(counted.withColumns({"__lang": label("lang"), "__source": label("source")}))
     grouped = _with_groups(vectors, min_group)
-    numbers = ["__group", *(f"__x{i}" for i in range(len(COMPONENTS)))]
-    fit = written(grouped.filter("not __base_failed").select(*numbers), "vectors")
-    estimates = _estimates(fit, coverage, steps)
+    numbers = [f"__x{i}" for i in range(len(COMPONENTS))]
+    drawn = F.xxhash64(*numbers, F.monotonically_increasing_id()).alias("__u")
+    fit = written(grouped.filter("not __base_failed").select("__group", *numbers, drawn), "vectors")
+    estimates = _estimates(fit, coverage, starts)
     judged = _chain(grouped.join(estimates, "__group", "left"), _distance(len(COMPONENTS)))
     far = F.col("__d2") > chi2_quantile(1 - tail, len(COMPONENTS))
     return judged.select(

@@ -42,8 +42,9 @@ def derived_id(source: str, kind: str) -> str:
 
 def read_http(message: bytes) -> tuple[int | None, dict[str, str], bytes]:
     """Status, headers with lower-case names, and body of an HTTP response; repeated headers are joined."""
-    head, _, body = message.partition(b"\r\n\r\n")
-    first, *lines = head.decode("latin-1").split("\r\n")
+    head, *rest = re.split(rb"\r?\n\r?\n", message, maxsplit=1)
+    body = rest[0] if rest else b""
+    first, *lines = re.split(r"\r?\n", head.decode("latin-1"))
     status = re.match(r"HTTP/\S+ (\d{3})\b", first)
     if not status:
         return None, {}, message
@@ -128,12 +129,17 @@ class _Page(HTMLParser):
         self.base = ""
         self.hidden = ""
         self.in_title = False
+        self.in_drawing = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         named = dict(attrs)
         if tag in HIDDEN and not self.hidden:
             self.hidden = tag
-        if tag == "title":
+        if tag == "svg":
+            self.in_drawing = True
+        if tag == "title" and self.in_drawing:  # the name of a drawing, not of the page
+            self.hidden = self.hidden or tag
+        elif tag == "title":
             self.in_title = True
         if tag == "base":
             self.base = self.base or named.get("href") or ""
@@ -151,6 +157,8 @@ class _Page(HTMLParser):
             self.hidden = ""
         if tag == "title":
             self.in_title = False
+        if tag == "svg":
+            self.in_drawing = False
         if tag in BLOCKS:
             self.text.append("\n")
 
@@ -171,7 +179,7 @@ def _decoded(body: bytes, content_type: str) -> str:
     charset = named[1] if named else "utf-8"
     try:
         return body.decode(charset if isinstance(charset, str) else charset.decode(), "replace")
-    except LookupError:
+    except (LookupError, UnicodeError):  # no such charset, or one that only encodes
         return body.decode("utf-8", "replace")
 
 
@@ -188,8 +196,11 @@ def derive(record_id: str | None, target_uri: str | None, warc_date: str | None,
     facts += [("payload-broken", coding) for coding in broken]
     if body and ("html" in kind or not kind and b"<" in body[:1024]):
         page = _Page()
-        page.feed(_decoded(body, kind))
-        page.close()
+        try:
+            page.feed(_decoded(body, kind))
+            page.close()
+        except (AssertionError, ValueError, IndexError):  # the parser gives up on some malformed markup
+            facts.append(("payload-broken", "html"))
         text = _tidy(page.text)
         title = " ".join("".join(page.title).split())
         facts += [("title", title)] if title else []
@@ -219,11 +230,13 @@ def build_derivatives(responses: DataFrame, key: str | None = None) -> DataFrame
     response. HTML and other text gives one conversion record as well; empty
     bodies and other types give none. Chunked and compressed bodies are read as
     their content, while digest and length are those of the payload as archived;
-    ``payload-broken`` names a coding that could not be undone in full. A response without an id is referred to
+    ``payload-broken`` names a coding that could not be undone in full, or
+    ``html`` where markup could not be read to its end. A response without an id is referred to
     by one made from its URI, date and payload. Repeated responses give
     repeated records. An empty table gives an empty table.
     """
-    carried = F.col(key) if key else F.lit(None).cast("string")
+    # As text, since pandas would round large numbers beside nulls.
+    carried = (F.col(key) if key else F.lit(None)).cast("string")
     rows = responses.select(carried.alias("key"), "record_id", "target_uri", "warc_date", F.col("message").cast("binary").alias("message"))
 
     def derived(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -232,8 +245,9 @@ def build_derivatives(responses: DataFrame, key: str | None = None) -> DataFrame
             found = [(r.key, *out) for r in part.itertuples() for out in derive(r.record_id, r.target_uri, r.warc_date, r.message)]
             yield pd.DataFrame(found, columns=names).astype({"source_status": "Int32"})
 
-    found = rows.mapInPandas(derived, f"key {rows.schema['key'].dataType.simpleString()}, {FIELDS}")
-    return found.withColumnRenamed("key", key) if key else found.drop("key")
+    found = rows.mapInPandas(derived, f"key string, {FIELDS}")
+    names = [f.split()[0] for f in FIELDS.split(", ")]
+    return found.select(*([F.col("key").cast(responses.schema[key].dataType).alias(key)] if key else []), *names)
 
 
 def as_warc(records: DataFrame) -> DataFrame:

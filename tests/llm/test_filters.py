@@ -3,6 +3,8 @@
 import collections
 import random
 
+import numpy as np
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,11 +40,52 @@ def test_outliers_are_rejected_in_their_group(spark):
     odd = [(1000 + i, " ".join(word() + "%%%" for _ in range(80)), "en", "s") for i in range(20)]
     short = [(2000, None, None, None), (2001, "too short", "en", "s"), (2001, "too short", "en", "s")]
     docs = spark.createDataFrame(clean + odd + short, "doc_id long, text string, lang string, source string")
-    rows = robust_quality.reject_outliers(docs, min_group=50, steps=2).collect()
+    rows = robust_quality.reject_outliers(docs, min_group=50, starts=20).collect()
     assert len(rows) == len(clean + odd + short)
     assert {r.doc_id for r in rows if r.kept} == {c[0] for c in clean}
     assert {r.doc_id for r in rows if r.base_failed} == {2000, 2001}
-    assert robust_quality.reject_outliers(docs.limit(0), steps=1).count() == 0
+    assert robust_quality.reject_outliers(docs.limit(0), starts=2).count() == 0
+
+
+def _plain_determinant(x, half):
+    """Least log-determinant over 300 random starts, each taken to its end."""
+    floors = np.diag(np.square(list(robust_quality.COMPONENTS.values())))
+    p = x.shape[1]
+    factor = 0.5 / robust_quality.chi2_cdf(robust_quality.chi2_quantile(0.5, p), p + 2)
+    draw, best = np.random.default_rng(1), np.inf
+    for _ in range(300):
+        part, last = x[draw.choice(len(x), p + 1, replace=False)], np.inf
+        while True:
+            scatter = factor * np.cov(part.T, bias=True) + floors
+            found = np.linalg.slogdet(scatter)[1] if len(part) == half else np.inf
+            if found < np.inf and found > last - 1e-9:
+                break
+            gap, last = x - part.mean(axis=0), found
+            part = x[np.argsort(np.einsum("ij,ij->i", gap @ np.linalg.inv(scatter), gap))[:half]]
+        best = min(best, last)
+    return best
+
+
+def test_outliers_hidden_from_single_columns_are_found(spark):
+    """One row in five breaks the ties between columns, which no column shows alone."""
+    draw, rows, n, kinds = np.random.default_rng(7), [], 400, "abc"
+    groups = {}
+    for kind in kinds:
+        mix = draw.normal(size=(4, 4))
+        x = draw.normal(size=(n, 2)) @ mix[:2] + 0.1 * draw.normal(size=(n, 4))
+        odd = slice(0, n // 5)
+        side = np.linalg.svd(mix[:2])[2][3]
+        x[odd] = x[odd] * 0.3 + 2.5 * side
+        groups[kind] = x
+        rows += [(kind, *map(float, r), int(draw.integers(1 << 62))) for r in x]
+    vectors = spark.createDataFrame(rows, "__group string, __x0 double, __x1 double, __x2 double, __x3 double, __u long")
+    limit = robust_quality.chi2_quantile(1 - 1e-5, 4)
+    for r in robust_quality._estimates(vectors, 0.5, 100).collect():
+        lower = np.array([[r[f"__l{i}{j}"] if j <= i else 0.0 for j in range(4)] for i in range(4)])
+        centre = np.array([r[f"__m{i}"] for i in range(4)])
+        far = np.square(np.linalg.solve(lower, (groups[r["__group"]] - centre).T)).sum(axis=0) > limit
+        assert far[: n // 5].all() and far[n // 5 :].mean() < 0.02
+        assert 2 * np.log(np.diag(lower)).sum() < _plain_determinant(groups[r["__group"]], n // 2) + 0.05
 
 
 def test_language_of_held_out_texts(spark):

@@ -113,6 +113,29 @@ def test_chunked_and_compressed_pages_are_read():
         assert "title: A\r\n" in facts and "outlink: http://h.example/n\r\n" in facts and "broken" not in facts
 
 
+def test_odd_pages_give_their_records(spark):
+    """Made-up pages that parsers and decoders stumble over."""
+    head = b"HTTP/1.1 200 OK\nContent-Type: text/html%s\n\n"
+    page = b"<title>Page</title><p>before<svg><title>Icon</title></svg><![foo bar]>after"
+    records = {r[1]: r[-1] for r in warc_derivatives.derive("r", "http://x/", None, head % b"" + page)}
+    assert "title: Page\r\n" in records["metadata"] and "Icon" not in records["conversion"] and "before" in records["conversion"]
+    for charset in (b"idna", b"undefined", b"hex", b"nonsense"):
+        assert len(warc_derivatives.derive("r", None, None, head % (b"; charset=" + charset) + b"<p>text \xff")) == 2
+    draw = random.Random(9)
+    whole = bytearray(page + b"<!DOCTYPE html [<!ENTITY x 'y'>]><a href='http://[x'>&#xFFFFFFFF;&amp<!-- --><?php ?></script>" * 2)
+    for _ in range(3000):
+        damaged = bytearray(whole)
+        for _ in range(draw.randint(1, 12)):
+            damaged[draw.randrange(len(damaged))] = draw.choice(b"<>![]-&;#'\"= /?ax\x00\xff")
+        assert warc_derivatives.derive("r", "http://x/", None, head % b"" + bytes(damaged))
+
+
+def test_large_keys_beside_nulls_are_carried(spark):
+    rows = [((1 << 60) + 1, None, None, None, None), (None, None, None, None, b"x")]
+    responses = spark.createDataFrame(rows, "page long, record_id string, target_uri string, warc_date string, message binary")
+    assert {r.page for r in warc_derivatives.build_derivatives(responses, "page").collect()} == {(1 << 60) + 1, None}
+
+
 def test_broken_bodies_keep_what_can_be_read():
     # Made-up damage: bodies cut short, and bytes that are no compressed data.
     draw = random.Random(2)
