@@ -140,6 +140,11 @@ def _chain(df: DataFrame, steps: list[dict[str, Column]]) -> DataFrame:
     return df
 
 
+def _small(df: DataFrame, purpose: str) -> DataFrame:
+    """A table of few rows per group, written as one file: many files would look too large to be broadcast."""
+    return written(df.repartition(1), purpose)
+
+
 def _triangle() -> list[tuple[int, int]]:
     return [(i, j) for i in range(len(COMPONENTS)) for j in range(i + 1)]
 
@@ -161,16 +166,16 @@ def _concentrated(vectors: DataFrame, current: DataFrame, keys: list[str], cover
     """The estimates after one step from the ``current`` ones: fit the share of the group closest to each."""
     p = len(COMPONENTS)
     near = _chain(vectors.join(current, "__group"), _distance(p))
-    # Written tables of few rows per group are small enough to be broadcast, so no group meets in one task.
-    cuts = written(near.groupBy(*keys).agg(F.percentile_approx("__d2", coverage, 10000).alias("__cut")), "cuts")
+    # Small written tables are broadcast, so no group meets in one task.
+    cuts = _small(near.groupBy(*keys).agg(F.percentile_approx("__d2", coverage, 10000).alias("__cut")), "cuts")
     consistency = coverage / chi2_cdf(chi2_quantile(coverage, p), p + 2)
-    return written(_fitted(near.join(cuts, keys).filter("__d2 <= __cut"), keys, consistency), "scatter")
+    return _small(_fitted(near.join(cuts, keys).filter("__d2 <= __cut"), keys, consistency), "scatter")
 
 
 def _best(current: DataFrame, n: int) -> DataFrame:
     """The ``n`` estimates of each group with the least determinants."""
     least = Window.partitionBy("__group").orderBy("__det", "__start")
-    return written(current.withColumn("__n", F.row_number().over(least)).filter(F.col("__n") <= n).drop("__n"), "best")
+    return _small(current.withColumn("__n", F.row_number().over(least)).filter(F.col("__n") <= n).drop("__n"), "best")
 
 
 def _estimates(vectors: DataFrame, coverage: float, starts: int) -> DataFrame:
@@ -180,7 +185,7 @@ def _estimates(vectors: DataFrame, coverage: float, starts: int) -> DataFrame:
     ``SAMPLE`` rows and every start about ``SUBSET`` of them.
     """
     keys, share = ["__group", "__start"], lambda h: F.pmod(h, F.lit(1 << 30)) / (1 << 30)
-    sizes = written(vectors.groupBy("__group").agg(F.count(F.lit(1)).alias("__size")), "sizes")
+    sizes = _small(vectors.groupBy("__group").agg(F.count(F.lit(1)).alias("__size")), "sizes")
     sample = written(vectors.join(sizes, "__group").filter(share(F.col("__u")) * F.col("__size") < SAMPLE), "sample")
     each = sample.withColumn("__start", F.explode(F.sequence(F.lit(1), F.lit(starts))))
     chosen = share(F.xxhash64("__u", "__start")) * F.least("__size", F.lit(SAMPLE)) < SUBSET
