@@ -16,10 +16,10 @@ import argparse
 import inspect
 import sys
 
-from roadstats.plans import collection, maintenance, reports, storage, streams
+from roadstats.plans import collection, daily, db_sync, maintenance, reports, storage, streams
 from roadstats.session import build_session
 
-_MODULES = (reports, storage, collection, maintenance, streams)
+_MODULES = (reports, storage, collection, daily, db_sync, maintenance, streams)
 
 
 def available_jobs() -> dict:

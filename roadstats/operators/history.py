@@ -10,8 +10,8 @@ from roadstats.functions.text import region_key
 from roadstats.schemas import EVENT_COLUMNS, EVENT_HISTORY
 
 
-def event_history(events: DataFrame) -> DataFrame:
-    """The earliest delivery of every event with a readable time, with typed columns.
+def earliest_deliveries(events: DataFrame) -> DataFrame:
+    """The earliest delivery of every event with a readable time, with its times as instants.
 
     Deliveries whose ingest time is unreadable count as latest. Ties go to the
     row that sorts first by its columns, so neither the order of the input nor
@@ -24,7 +24,11 @@ def event_history(events: DataFrame) -> DataFrame:
     earliest = Window.partitionBy("event_id").orderBy(
         F.asc_nulls_last("ingest_time"), *[F.asc_nulls_first(name) for name in EVENT_COLUMNS[1:]]
     )
-    kept = typed.withColumn("_n", F.row_number().over(earliest)).where("_n = 1")
-    return kept.withColumns({"region_key": region_key("region"), "dt": tp.utc_dt("event_time")}).select(
-        *EVENT_HISTORY.fieldNames()
-    )
+    return typed.withColumn("_n", F.row_number().over(earliest)).where("_n = 1").drop("_n")
+
+
+def event_history(events: DataFrame) -> DataFrame:
+    """The earliest delivery of every event with a readable time, with typed columns."""
+    return earliest_deliveries(events).withColumns(
+        {"region_key": region_key("region"), "dt": tp.utc_dt("event_time")}
+    ).select(*EVENT_HISTORY.fieldNames())

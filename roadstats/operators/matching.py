@@ -17,7 +17,7 @@ def distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
-def _cube(lat: Column, lon: Column, side_m: float) -> list[Column]:
+def cube_of(lat: Column, lon: Column, side_m: float) -> list[Column]:
     """Indexes of the cube in space, ``side_m`` wide, that holds a point of the globe."""
     a, b = F.radians(lat), F.radians(lon)
     axes = [F.cos(a) * F.cos(b), F.cos(a) * F.sin(b), F.sin(a)]
@@ -45,7 +45,7 @@ def match_unknown_roads(events: DataFrame, roads: DataFrame, within_m: float = 5
     )
 
     axes = ["_x", "_y", "_z"]
-    cube = dict(zip(axes, _cube(c("latitude"), c("longitude"), within_m)))
+    cube = dict(zip(axes, cube_of(c("latitude"), c("longitude"), within_m)))
     nearby = roads.select("road_id", "latitude", "longitude").withColumns(cube)
     for axis in axes:
         nearby = nearby.withColumn(axis, F.explode(F.sequence(c(axis) - 1, c(axis) + 1)))

@@ -70,12 +70,19 @@ def upsert_late_events(
 def retire_roads(
     spark: SparkSession, roads_table: str, hourly_table: str, retirements: DataFrame, root: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Remove retired roads and all their hourly rows; both rewrites are staged before either switch."""
-    kept_roads, kept_hourly = roads.delete_roads(
-        spark.table(roads_table), spark.table(hourly_table), retirements
-    )
+    """Remove retired roads and all their hourly rows; both rewrites are staged before either switch.
+
+    Only dates that hold rows of a retired road are rewritten. The tables are
+    switched one after the other, so for a moment readers may see hourly rows
+    of roads that are gone.
+    """
+    known, hourly = spark.table(roads_table), spark.table(hourly_table)
+    retired = roads.retired_road_ids(known, retirements)
+    touched = hourly.join(retired, "road_id", "left_semi").select(DATE).distinct()
+    dates = [r[DATE] for r in touched.collect()]  # one row per date
+    kept_roads, kept_hourly = roads.delete_roads(known, hourly.where(F.col(DATE).isin(dates)), retirements)
     roads_path = write_version(kept_roads, root, roads_table)
-    hourly_path = stage_dates(spark, hourly_table, kept_hourly, root)
+    hourly_path = stage_dates(spark, hourly_table, kept_hourly, root, dates)
     switch_table(spark, roads_table, roads_path)
     return spark.table(roads_table), switch_dates(spark, hourly_table, hourly_path)
 

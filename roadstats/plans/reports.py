@@ -14,6 +14,7 @@ from roadstats.operators import (
     approx,
     feeds,
     geo,
+    jams,
     matching,
     modeling,
     quality,
@@ -113,6 +114,10 @@ def run_congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.congestion_episodes(read_events(spark, data_dir))
 
 
+def run_congestion_jams(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jams.congestion_jams(rollup.hourly_rollup(read_events(spark, data_dir)), read_roads(spark, data_dir))
+
+
 def run_speed_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.speed_anomaly_flags(read_events(spark, data_dir))
 
@@ -233,6 +238,10 @@ def run_validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.validate_events(read_feed_responses(spark, data_dir))
 
 
+def run_feed_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.feed_schema_changes(read_feed_responses(spark, data_dir))
+
+
 def run_feed_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.feed_quality_summary(read_feed_responses(spark, data_dir))
 

@@ -145,23 +145,32 @@ def run_raw_events_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ feed ingest
 
 
-def ingest_feed_batch(spark: SparkSession, responses: DataFrame, root: str, table: str) -> DataFrame:
+def ingest_feed_batch(
+    spark: SparkSession, responses: DataFrame, root: str, table: str, only_new: bool = False
+) -> DataFrame:
     """Land valid readings, quarantine everything else, register and refresh the table.
 
+    With ``only_new``, rows that earlier runs have written under ``root`` are
+    left out, so a run may be repeated, also after it stopped halfway.
+
     Responses are parsed and validated once (persisted), then split three
     ways: landed readings (JSON under dt/hour/region_key), quarantined
     readings with their error codes, and quarantined responses with their
     triage outcome.
     """
     root = root.rstrip("/")
+
+    def new(rows: DataFrame, folder: str, *keys: str) -> DataFrame:
+        return raw_store.not_stored(rows, f"{root}/{folder}", keys) if only_new else rows
+
     checked = feeds.validated_readings(responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        landed = feeds.landed_from_checked(checked)
+        landed = new(feeds.landed_from_checked(checked), "landed", "response_id", "reading_idx")
         raw_store.write_partitioned_json(landed, f"{root}/landed")
-        feeds.quarantine_from_checked(checked).write.mode("append").json(
-            f"{root}/quarantine/readings"
-        )
-        feeds.quarantined_responses(responses).write.mode("append").json(
+        new(feeds.quarantine_from_checked(checked), "quarantine/readings", "response_id", "reading_idx").write.mode(
+            "append"
+        ).json(f"{root}/quarantine/readings")
+        new(feeds.quarantined_responses(responses), "quarantine/responses", "response_id").write.mode("append").json(
             f"{root}/quarantine/responses"
         )
     finally:
@@ -268,6 +277,22 @@ def refresh_checks(candidates: DataFrame, known_roads: DataFrame) -> DataFrame:
     return joined.select(*HOURLY_COLUMNS, code_list(checks).alias("reasons"))
 
 
+def replace_curated(
+    spark: SparkSession, candidates: DataFrame, known_roads: DataFrame, table: str, root: str
+) -> tuple[DataFrame, DataFrame]:
+    """Replace ``table`` by the candidates that pass all checks; returns it and the rejects with reasons."""
+    checked = refresh_checks(candidates, known_roads).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        curated = replace_table(
+            spark, checked.where(F.size("reasons") == 0).select(*HOURLY_COLUMNS), table, root
+        )
+        rejects_path = f"{root}/rejects/{uuid.uuid4().hex[:8]}"
+        checked.where(F.size("reasons") > 0).write.mode("errorifexists").parquet(rejects_path)
+    finally:
+        checked.unpersist()
+    return curated, spark.read.parquet(rejects_path)
+
+
 def refresh_hourly(
     spark: SparkSession,
     events: DataFrame,
@@ -286,17 +311,10 @@ def refresh_hourly(
     read exactly those rows. A failing step raises and stops the job.
     """
     create_tables(spark, database, root)
-    table = f"{database}.{HOURLY_TABLE}"
-    checked = refresh_checks(hourly_rollup(events), known_roads).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        written = replace_table(
-            spark, checked.where(F.size("reasons") == 0).select(*HOURLY_COLUMNS), table, root
-        )
-        rejects_path = f"{root}/rejects/{uuid.uuid4().hex[:8]}"
-        checked.where(F.size("reasons") > 0).write.mode("errorifexists").parquet(rejects_path)
-    finally:
-        checked.unpersist()
-    jdbc.write_jdbc(jdbc.encode_for(written, url), url, db_table, mode="overwrite", options=db_options)
+    curated, rejects = replace_curated(
+        spark, hourly_rollup(events), known_roads, f"{database}.{HOURLY_TABLE}", root
+    )
+    jdbc.write_jdbc(jdbc.encode_for(curated, url), url, db_table, mode="overwrite", options=db_options)
 
     def reported(name: str, report: DataFrame) -> DataFrame:
         path = f"{root}/reports/{name}-{uuid.uuid4().hex[:8]}"
@@ -304,11 +322,11 @@ def refresh_hourly(
         return spark.read.schema(report.schema).parquet(path)
 
     return RefreshResult(
-        written=written,
-        rejects=spark.read.parquet(rejects_path),
-        speed_by_hour=reported("speed_by_hour", reports.speed_by_hour_curated(written)),
-        top_congested=reported("top_congested", reports.top_congested_roads(written)),
-        day_type=reported("day_type", reports.day_type_curated(written)),
+        written=curated,
+        rejects=rejects,
+        speed_by_hour=reported("speed_by_hour", reports.speed_by_hour_curated(curated)),
+        top_congested=reported("top_congested", reports.top_congested_roads(curated)),
+        day_type=reported("day_type", reports.day_type_curated(curated)),
     )
 
 
@@ -342,26 +360,8 @@ def run_hourly_refresh_job(
 
 
 def export_road_map(spark: SparkSession, hourly: DataFrame, known_roads: DataFrame, path: str) -> DataFrame:
-    """Build, validate and write the road map; nothing is written when validation fails.
-
-    The document becomes the file ``path`` and replaces an earlier one. A
-    failed check raises an error that says how many errors were found and in
-    which folder all of them are listed. Returns the per-road features. The
-    document is persisted so validation and writing read the same single row.
-    """
-    features = geo.geojson_features(roads.road_summary(hourly, known_roads))
-    document = geo.feature_collection(features).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        docs = document.select(F.lit(0).cast("long").alias("doc_id"), F.col("geojson").alias("body"))
-        error_list = fresh_dir(spark, "map-errors")
-        geo.validate_geojson_docs(docs).write.json(error_list)
-        n_errors = spark.read.text(error_list).count()
-        if n_errors:
-            raise ValueError(f"map document failed validation with {n_errors} errors, listed in {error_list}")
-        geojson_sink.write_document(document, path)
-    finally:
-        document.unpersist()
-    return features
+    """Summarise the hourly figures per road and publish them as the map ``path``."""
+    return geojson_sink.publish_map(geo.geojson_features(roads.road_summary(hourly, known_roads)), path)
 
 
 def run_road_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
