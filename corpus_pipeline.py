@@ -17,13 +17,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstats.llm.common import n_words_of, read_documents, written
+from roadstats.llm.common import n_words_of, read_documents
 from roadstats.llm.cross_parsing import UNKNOWN, identify_documents
 from roadstats.llm.dominance_packing import pack_documents
 from roadstats.llm.entropy_mix import mix_sources
 from roadstats.llm.pigeonring_dedup import near_duplicates
 from roadstats.llm.robust_quality import judge, text_statistics
 from roadstats.llm.tokens import tokenizer_path
+from roadstats.sources.staged import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -59,8 +60,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of all documents with their places in sequences of 4,096 tokens."""
-    named = docs.withColumn("doc_id", F.col("doc_id").cast("string"))  # pandas would round large numbers beside nulls
-    return pack_documents(named, tokenizer_path()).withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    return pack_documents(docs, tokenizer_path())
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

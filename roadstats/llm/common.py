@@ -1,12 +1,10 @@
-"""Helpers shared by the corpus operators: word patterns, written tables, ranks in groups."""
+"""Helpers shared by the corpus operators: word patterns, ranks in groups."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadstats.session import fresh_dir
-
 #: Words are runs of anything but the ASCII blanks.
 BLANKS = r"[\x20\x09-\x0D]+"
 RANK_BUCKETS = 64
@@ -16,16 +14,6 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written to a new folder of the shared folder and read back.
-
-    Later steps then neither repeat the work nor depend on any one executor.
-    """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def words_of(text: Column) -> Column:
     """The words of a text as an array; empty for a null text."""
     return F.coalesce(F.array_remove(F.split(text, BLANKS), ""), F.array().cast("array<string>"))

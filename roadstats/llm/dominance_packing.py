@@ -21,8 +21,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstats.llm.common import rank_in_group, read_documents, written
+from roadstats.llm.common import rank_in_group, read_documents
 from roadstats.llm.tokens import tokenizer_path, worker_encoder
+from roadstats.sources.staged import written
 
 END = (1).to_bytes(4, "little")
 
@@ -41,10 +42,10 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, key: str =
                     rows.append((name, piece, at // 4, len(ours) // 4, zlib.crc32(ours)))
             yield pd.DataFrame(rows, columns=["key", "piece", "start", "length", "ids_crc32"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    source = docs.select(F.col(key).alias("key"), F.col("text").cast("binary").alias("text"))
-    schema = f"key {kind}, piece int, start long, length long, ids_crc32 long"
-    return source.mapInPandas(cut, schema).withColumnRenamed("key", key)
+    # Keys travel as text, since pandas would round large numbers beside nulls.
+    source = docs.select(F.col(key).cast("string").alias("key"), F.col("text").cast("binary").alias("text"))
+    cuts = source.mapInPandas(cut, "key string, piece int, start long, length long, ids_crc32 long")
+    return cuts.select(F.col("key").cast(docs.schema[key].dataType).alias(key), "piece", "start", "length", "ids_crc32")
 
 
 def dominating_sets(counts: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadstats.llm.common import n_words_of, rank_in_group, read_documents, written
+from roadstats.llm.common import n_words_of, rank_in_group, read_documents
+from roadstats.sources.staged import written
 
 #: Newton steps planned at once, and the relative error at which they end.
 STEPS_PER_JOB = 6

@@ -26,9 +26,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from roadstats.llm.common import read_documents, written
+from roadstats.llm.common import read_documents
 from roadstats.llm.cross_parsing import held_out
 from roadstats.session import fresh_dir
+from roadstats.sources.staged import written
 
 #: Hashes of the marks that end a text and that stand before its first word; no word holds a blank.
 END, START = xxh64_intdigest(b" end"), xxh64_intdigest(b" start")
@@ -161,6 +162,11 @@ def _contexts(numbers: np.ndarray, sizes: np.ndarray, start: int) -> np.ndarray:
     return before
 
 
+def _compact(counts: np.ndarray) -> np.ndarray:
+    """Counts in 32 bits, or in 64 where one of them needs more."""
+    return counts.astype("<u4" if not len(counts) or counts.max() < 1 << 32 else "<u8")
+
+
 def _discounts(counted: np.ndarray) -> tuple[float, ...]:
     """Modified Kneser-Ney discounts from how many n-grams occur once, twice, three and four times."""
     n1, n2, n3, n4 = (max(1.0, float(n)) for n in counted)
@@ -204,6 +210,8 @@ def train(docs: DataFrame, ranges: int | None = None) -> Model:
         model.tokens += int(row.total)
     if not model.types:
         return model
+    if model.types >= (1 << 32) - 1:
+        raise ValueError(f"{model.types} distinct words do not fit the 32 bits of a word's number")
 
     start, per_range = model.types, model.types // ranges + 1
     files = model.words
@@ -220,9 +228,9 @@ def train(docs: DataFrame, ranges: int | None = None) -> Model:
         keys, counts = _sum_by_key(_joined(part["v0"], "<u8"), _joined(part["v1"], "<u4"))
         own = int(part["range"].iloc[0])
         context = (keys >> np.uint64(32)).astype(np.int64) - own * per_range
-        tally = lambda which, weight=None: np.bincount(context[which], weight, minlength=per_range + 1)
+        tally = lambda which, weight=None: np.bincount(context[which], weight, minlength=per_range + 1).astype(np.int64)
         kinds = np.stack([tally(slice(None), counts)] + [tally(np.minimum(counts, 3) == k) for k in (1, 2, 3)], axis=1)
-        names = save_array(folder, keys), save_array(folder, counts.astype("<u4")), save_array(folder, kinds.astype("<u4").ravel())
+        names = save_array(folder, keys), save_array(folder, _compact(counts)), save_array(folder, _compact(kinds.ravel()))
         word, before = np.unique(keys & np.uint64(0xFFFFFFFF), return_counts=True)
         rows = _split(word // np.uint64(per_range), word.astype("<u4"), before.astype("<u4"))
         seen = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
@@ -311,15 +319,15 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     results = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
     kept = [c for c in docs.columns if c != "text" and c not in results]
 
-    def scored(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf(", ".join(f"{k} {v}" for k, v in results.items()))
+    def scored(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scorer = Scorer(model)
-        for rows, hashes, sizes in _batches(parts, SCORED_AT_ONCE):
+        for _, hashes, sizes in _batches((part.to_frame("text") for part in texts), SCORED_AT_ONCE):
             values, counts = scorer.score(hashes, sizes)
             starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
             base = np.log10((counts + 1) / (model.tokens + model.types + 1))
             yield pd.DataFrame(
                 {
-                    "row": [r[0] for r in rows],
                     "n_tokens": sizes,
                     "n_known": np.add.reduceat((counts > 0).astype(np.int64), starts),
                     "base_score": np.add.reduceat(base, starts),
@@ -327,10 +335,8 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
                 }
             )
 
-    packed = docs.select(F.to_json(F.struct(*kept)).alias("row"), F.col("text").cast("binary").alias("text"))
-    found = packed.mapInPandas(scored, "row string, " + ", ".join(f"{k} {v}" for k, v in results.items()))
-    row = F.from_json("row", docs.select(*kept).schema)
-    return found.select(row.alias("__row"), *results).select(*(F.col("__row")[c].alias(c) for c in kept), *results)
+    found = docs.select(*kept, scored(F.col("text").cast("binary")).alias("__scores"))
+    return found.select(*kept, "__scores.*")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadstats.llm.common import read_documents, words_of, written
+from roadstats.llm.common import read_documents, words_of
+from roadstats.sources.staged import written
 
 SYMBOLS = "#*$%&|<>"
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

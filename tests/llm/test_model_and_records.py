@@ -6,6 +6,7 @@ import math
 import random
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -161,3 +162,17 @@ def test_totals_follow_changes_and_ignore_repeats(spark):
     assert got == {("a", "en", "v1", 1, 7), ("a", "en", "v2", 1, 6), (None, None, "v1", 1, 0)}
     with pytest.raises(Exception, match="unknown change"):
         totals.apply("three", batch(("a", "en", "v1", "move", 1, 1)))
+
+
+def test_scores_leave_other_columns_as_they_are(spark):
+    model = kneser_ney.train(spark.createDataFrame([("one two",)], "text string"), 2)
+    docs = spark.sql("SELECT 'two one' text, timestamp'2026-03-02 10:00:00.123456' at, map(1, 'a') named, null score")
+    row = kneser_ney.score_texts(docs, model).first()
+    assert (row["at"].microsecond, row["named"], row["n_tokens"], row["n_known"]) == (123456, {1: "a"}, 3, 3)
+    assert row["score"] < 0
+
+
+def test_counts_above_32_bits_are_kept():
+    large = np.array([1, (1 << 32) + 5])
+    assert kneser_ney._compact(large).tolist() == large.tolist()
+    assert kneser_ney._compact(large[:1]).dtype == np.dtype("<u4")

@@ -90,3 +90,9 @@ def test_one_more_shard_moves_few_cells():
     cells = [(c * 13, 100) for c in range(8000)]
     before, after = (ring_sharding.place_cells(cells, n, 0.05) for n in (24, 25))
     assert sum(before[c] != after[c] for c in before) < 0.2 * len(cells)
+
+
+def test_packing_keeps_large_keys_beside_null_ones(spark):
+    large = (1 << 60) + 1
+    docs = spark.createDataFrame([(large, "word"), (None, "word")], "doc_id long, text string")
+    assert {r.doc_id for r in dominance_packing.pack_documents(docs, tokenizer_path()).collect()} == {large, None}
