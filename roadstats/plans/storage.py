@@ -148,7 +148,7 @@ def run_raw_events_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_feed_batch(
     spark: SparkSession, responses: DataFrame, root: str, table: str, only_new: bool = False
 ) -> DataFrame:
-    """Land valid readings, quarantine everything else, register and refresh the table.
+    """Land valid readings, quarantine everything else, register the table and the folders written to.
 
     With ``only_new``, rows that earlier runs have written under ``root`` are
     left out, so a run may be repeated, also after it stopped halfway.
@@ -173,10 +173,10 @@ def ingest_feed_batch(
         new(feeds.quarantined_responses(responses), "quarantine/responses", "response_id").write.mode("append").json(
             f"{root}/quarantine/responses"
         )
+        raw_store.register_partitioned_table(spark, table, f"{root}/landed", LANDED_READING)
+        raw_store.add_partitions(spark, table, feeds.landed_from_checked(checked))
     finally:
         checked.unpersist()
-    raw_store.register_partitioned_table(spark, table, f"{root}/landed", LANDED_READING)
-    raw_store.refresh_partitions(spark, table)
     # The registered table and this scan read the same folder; one recursive
     # listing by path is cheaper than one catalog lookup per partition.
     return raw_store.read_raw(spark, f"{root}/landed", LANDED_READING).select(*LANDED_COLUMNS)

@@ -13,9 +13,9 @@ from roadstats.operators.rollup import hourly_rollup
 from roadstats.plans import maintenance as mjobs
 from roadstats.plans import reports as R
 from roadstats.plans import storage
-from roadstats.schemas import EVENT, EVENT_COLUMNS
+from roadstats.schemas import EVENT, EVENT_COLUMNS, RAW_EVENT
 from roadstats.session import fresh_dir
-from roadstats.sources import jdbc
+from roadstats.sources import jdbc, raw_store
 from roadstats.sources.dated import current_version
 from roadstats.sources.tables import (
     read_events,
@@ -226,3 +226,15 @@ def test_landed_feed_table_reads_back_by_name(spark, odd):
     by_path = storage.ingest_feed_batch(spark, responses, root, "landed_by_name_test")
     by_name = spark.table("landed_by_name_test").select(*by_path.columns)
     assert_same_rows(by_name.collect(), by_path.collect())
+
+
+def test_written_folders_are_added_to_their_table(spark):
+    root, columns = fresh_dir(spark, "test-folders"), "dt string, hour string, region_key string, road_id string"
+    keys = ["kadıköy", "o'hara \\ co", "", None, "a b/c=d%"]
+    rows = spark.createDataFrame([("2026-03-02", "07", key, str(i)) for i, key in enumerate(keys)], columns)
+    raw_store.write_partitioned_json(rows, root)
+    raw_store.register_partitioned_table(spark, "added_folders", root, RAW_EVENT)
+    for _ in range(2):
+        raw_store.add_partitions(spark, "added_folders", rows)
+    found = {r.road_id: r.region_key for r in spark.table("added_folders").collect()}
+    assert found == {str(i): key or None for i, key in enumerate(keys)}
