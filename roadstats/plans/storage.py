@@ -106,8 +106,8 @@ def land_raw_events(spark: SparkSession, events: DataFrame, root: str, table: st
     """Land events as the raw JSON table; quarantine rows with an unparseable ``ts``.
 
     Rows are written once per occurrence under dt/hour/region_key folders,
-    the folder is registered as an external table if absent, and its
-    partitions are refreshed so that new folders become visible.
+    the folder is registered as an external table if absent, and the folders
+    written to become visible in it.
     """
     root = root.rstrip("/")
     event_time = tp.parse_instant("ts")
@@ -123,9 +123,10 @@ def land_raw_events(spark: SparkSession, events: DataFrame, root: str, table: st
     keyed.where(F.col("dt").isNull()).select(*EVENT_COLUMNS).write.mode("append").json(
         f"{root}/quarantine/unparseable_ts"
     )
-    raw_store.write_partitioned_json(keyed.where(F.col("dt").isNotNull()), f"{root}/{RAW_TABLE}")
+    landed = keyed.where(F.col("dt").isNotNull())
+    raw_store.write_partitioned_json(landed, f"{root}/{RAW_TABLE}")
     raw_store.register_partitioned_table(spark, table, f"{root}/{RAW_TABLE}")
-    raw_store.refresh_partitions(spark, table)
+    raw_store.add_partitions(spark, table, landed)
     return spark.table(table)
 
 
