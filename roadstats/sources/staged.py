@@ -66,6 +66,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly in ``path``; none if it is absent."""
+    if not exists(spark, path):
+        return []
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place)
+    return [status.getPath().getName() for status in found if status.isDirectory()]
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a completed Spark write already produced ``folder`` (its success marker exists)."""
     from pyspark.errors import AnalysisException
