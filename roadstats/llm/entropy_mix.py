@@ -113,6 +113,8 @@ def document_rates(cells: DataFrame, targets: DataFrame, max_repeat: int) -> Dat
         state = written(state, "mix-tilt")
         if not state.filter(F.col("error") >= TOLERANCE).limit(1).count():
             break
+    else:
+        raise RuntimeError(f"no tilt found within {MAX_JOBS * STEPS_PER_JOB} steps for some sources")
     tilts = state.select("__source", "tilt")
     solved = scaled.join(tilts, "__source", "left").select(
         "__source", "size", "n", F.when(F.col("tilt").isNotNull(), rate).alias("__solved")

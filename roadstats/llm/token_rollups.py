@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstats.llm.tokens import worker_encoder
-from roadstats.sources.staged import is_committed_any, write_once
+from roadstats.sources.staged import subfolders, write_once
 
 KEYS = ["source", "lang", "tokenizer"]
 TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
+STORED = TOTALS + ", batch string"
 
 
 def token_counts(text: Column, tokenizer: str) -> Column:
@@ -49,10 +50,11 @@ def signed_sums(changes: DataFrame) -> DataFrame:
 
 
 class TokenTotals:
-    """Totals kept as one folder of signed sums per committed batch.
+    """Totals kept as one folder of signed sums per committed batch, and stored totals.
 
     Repeating a batch changes nothing, whether its first attempt was
-    committed or was lost half-way.
+    committed or was lost half-way. ``fold`` stores the totals with the ids of
+    the batches in them, so that later reads open only newer batches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -65,10 +67,36 @@ class TokenTotals:
             raise ValueError(f"batch ids hold letters, digits, - and _: {batch_id!r}")
         return write_once(signed_sums(changes), f"{self.folder}/batch={batch_id}")
 
+    def _stored(self) -> tuple[DataFrame, int]:
+        """The newest stored totals with the ids of their batches, and their number (0 for none)."""
+        names = subfolders(self.spark, f"{self.folder}/_stored")
+        newest = max((int(name.removeprefix("upto=")) for name in names if name.startswith("upto=")), default=0)
+        if not newest:
+            return self.spark.createDataFrame([], STORED), 0
+        return self.spark.read.schema(STORED).parquet(f"{self.folder}/_stored/upto={newest}"), newest
+
+    def _sums(self, stored: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Stored totals plus all batches that are not in them, and the ids of these batches."""
+        known = {row.batch for row in stored.filter("batch is not null").select("batch").collect()}
+        committed = {name.removeprefix("batch=") for name in subfolders(self.spark, self.folder) if name.startswith("batch=")}
+        newer = sorted(committed - known)
+        rows = stored.filter("batch is null").drop("batch")
+        if newer:
+            rows = rows.unionByName(self.spark.read.schema(TOTALS).parquet(*(f"{self.folder}/batch={name}" for name in newer)))
+        sums = rows.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+        return sums.filter("documents != 0 or tokens != 0"), newer
+
+    def fold(self) -> int:
+        """Store the current totals; returns how many batches were added to the stored ones."""
+        stored, number = self._stored()
+        sums, newer = self._sums(stored)
+        if newer:
+            ids = stored.filter("batch is not null").unionByName(
+                self.spark.createDataFrame([(name,) for name in newer], "batch string"), allowMissingColumns=True
+            )
+            write_once(sums.unionByName(ids, allowMissingColumns=True), f"{self.folder}/_stored/upto={number + 1}")
+        return len(newer)
+
     def totals(self) -> DataFrame:
         """Current documents and tokens per source, language and tokenizer, without empty groups."""
-        if not is_committed_any(self.spark, self.folder):
-            return self.spark.createDataFrame([], TOTALS)
-        summed = self.spark.read.schema(TOTALS).parquet(self.folder).groupBy(*KEYS)
-        summed = summed.agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-        return summed.filter("documents != 0 or tokens != 0")
+        return self._sums(self._stored()[0])[0]

@@ -164,6 +164,24 @@ def test_totals_follow_changes_and_ignore_repeats(spark):
         totals.apply("three", batch(("a", "en", "v1", "move", 1, 1)))
 
 
+def test_folded_totals_are_read_once_and_equal_a_plain_sum(spark):
+    totals = token_rollups.TokenTotals(spark, fresh_dir(spark, "test-fold"))
+    assert totals.fold() == 0
+    schema = "source string, lang string, tokenizer string, change string, tokens long, old_tokens long"
+    expected = collections.Counter()
+    for number in range(5):
+        rows = [(source, "en", "v1", "insert", number + 1, None) for source in ("a", None, "b")[: number % 3 + 1]]
+        expected.update({source: tokens for source, *_, tokens, _ in rows})
+        changes = spark.createDataFrame(rows, schema)
+        assert totals.apply(f"batch-{number}", changes)
+        if number % 2:
+            assert totals.fold() == 2 and totals.fold() == 0
+            assert not totals.apply(f"batch-{number}", changes)
+    assert {row.source: row.tokens for row in totals.totals().collect()} == expected
+    read = " ".join(totals.totals().inputFiles())
+    assert "batch-4" in read and "batch-3" not in read and "upto=2" in read
+
+
 def test_scores_leave_other_columns_as_they_are(spark):
     model = kneser_ney.train(spark.createDataFrame([("one two",)], "text string"), 2)
     docs = spark.sql("SELECT 'two one' text, timestamp'2026-03-02 10:00:00.123456' at, map(1, 'a') named, null score")
