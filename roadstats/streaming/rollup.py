@@ -1,11 +1,13 @@
 """Continuous hourly rollup with re-delivery removal and late-event updates.
 
-Events may arrive in any order and more than once. Per event id, a stateful
-step (state kept in the checkpoint) holds the delivery with the earliest
-ingest time seen so far. When a better delivery arrives it emits a
-retraction of the old delivery's contribution and an addition of the new one;
-a first delivery emits an addition only. Late events are never dropped: they
-simply add to their own hour.
+Events may arrive in any order and more than once. Per event id, a streaming
+aggregation (state kept in the checkpoint) holds two deliveries: the one that
+counted in the event's first batch and the one with the earliest ingest time so
+far. A new event adds its contribution. When a better delivery arrives in a
+later batch, it is added and the one that it replaces is taken back. That one
+is the event's first, or the last of its entries in
+``<root>/replaced/batch=<id>``, which holds replaced events only. Late events
+are never dropped: they simply add to their own hour.
 
 Each micro-batch's contributions are summed per road and hour and written to
 ``<root>/deltas/batch=<id>`` once; a replay of a committed batch writes
@@ -17,19 +19,20 @@ snapshot so that reads stay proportional to recent batches.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from roadstats.functions import timeparse as tp
 from roadstats.functions.measures import CONGESTION_THRESHOLD_KMH, congestion_index, is_congested
 from roadstats.operators.quality import delivery_tiebreak
-from roadstats.streaming import earliest_delivery
-from roadstats.streaming.earliest_delivery import NO_HOUR
-from roadstats.sources.staged import is_committed_any, write_once
+from roadstats.sources.staged import exists, is_committed, is_committed_any, write_once, written
 
 LATEST = 2**63 - 1
+#: hour_us of a delivery whose event time is unparseable: it contributes nothing.
+NO_HOUR = -1
+_DELIVERY = ["ingest_rank", "tie", "road_id", "hour_us", "speed", "has_speed", "nan_speed", "vehicles"]
 _DELTA_COLUMNS = ["speed_sum", "speeds", "nan_speeds", "vehicles", "events"]
 
 
@@ -51,17 +54,34 @@ def deliveries(events: DataFrame) -> DataFrame:
     )
 
 
-def contributions(events: DataFrame) -> DataFrame:
-    """Signed rollup contributions of the best delivery per event id (stateful)."""
-    return deliveries(events).groupBy("event_id").applyInPandasWithState(
-        earliest_delivery.keep_earliest,
-        earliest_delivery.CONTRIBUTION_SCHEMA,
-        earliest_delivery.STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
+def _batch_number():
+    """Column function: number of the micro-batch that a row arrives in, the same when the batch is replayed."""
+
+    @F.arrow_udf("long")
+    def number(rows: pa.Array) -> pa.Array:
+        from pyspark import TaskContext
+
+        return pa.repeat(pa.scalar(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), pa.int64()), len(rows))
+
+    return number.asNondeterministic()
+
+
+def best_deliveries(events: DataFrame) -> DataFrame:
+    """Per event id: the best delivery of its first batch, and the best of all so far (stateful)."""
+    return (
+        deliveries(events)
+        .withColumn("batch", _batch_number()("tie"))
+        .groupBy("event_id")
+        .agg(F.min(F.struct("batch", *_DELIVERY)).alias("first"), F.min(F.struct(*_DELIVERY)).alias("best"))
+        .select("event_id", "first.batch", F.struct(*(f"first.{c}" for c in _DELIVERY)).alias("first"), "best")
     )
 
 
+def _signed(deliveries: DataFrame, column: str, sign: int) -> DataFrame:
+    rows = deliveries.select(f"{column}.*").where(F.col("hour_us") != NO_HOUR)
+    return rows.drop("ingest_rank", "tie").withColumn("sign", F.lit(sign))
+
+
 def _batch_deltas(contrib: DataFrame) -> DataFrame:
     s = F.col("sign")
     return contrib.groupBy("road_id", "hour_us").agg(
@@ -152,14 +172,39 @@ class HourlyRollupStream:
     def _write_batch(self, contrib: DataFrame, batch_id: int) -> None:
         write_once(_batch_deltas(contrib), f"{self.deltas_path}/batch={batch_id}", ("dt",))
 
+    def _replaced(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """(event_id, held, best): events that count by another delivery than before this batch."""
+        again = changed.where(F.col("batch") < batch_id)
+        path = f"{self.root}/replaced"
+        if exists(self.spark, path):
+            earlier = self.spark.read.parquet(path).where(F.col("batch") < batch_id).groupBy("event_id").agg(F.min("best").alias("last"))
+            again = again.alias("a").join(earlier.alias("e"), F.col("a.event_id").eqNullSafe(F.col("e.event_id")), "left")
+        else:
+            again = again.alias("a").withColumn("last", F.lit(None).cast(changed.schema["best"].dataType))
+        held = again.select("a.event_id", F.coalesce("last", "first").alias("held"), "best")
+        return held.where(F.col("best") < F.col("held"))
+
+    def _take_batch(self, touched: DataFrame, batch_id: int) -> None:
+        """Write what the events of a batch change in the rollup, unless that was done before."""
+        if is_committed(self.spark, f"{self.deltas_path}/batch={batch_id}"):
+            return
+        is_new = F.col("batch") == batch_id
+        changed = written(touched.where(is_new | (F.col("best") < F.col("first"))), "changed-events")
+        contrib = _signed(changed.where(is_new), "best", 1)
+        if not changed.where(~is_new).isEmpty():
+            replaced = written(self._replaced(changed, batch_id), "replaced-events")
+            write_once(replaced.select("event_id", "best"), f"{self.root}/replaced/batch={batch_id}")
+            contrib = contrib.unionByName(_signed(replaced, "held", -1)).unionByName(_signed(replaced, "best", 1))
+        self._write_batch(contrib, batch_id)
+
     def start(
         self, events: DataFrame, available_now: bool = False, trigger_seconds: int = 60
     ) -> StreamingQuery:
         writer = (
-            contributions(events)
-            .writeStream.foreachBatch(self._write_batch)
+            best_deliveries(events)
+            .writeStream.foreachBatch(self._take_batch)
             .option("checkpointLocation", f"{self.root}/_checkpoint")
-            .outputMode("append")
+            .outputMode("update")
         )
         writer = (
             writer.trigger(availableNow=True)
