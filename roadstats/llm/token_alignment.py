@@ -5,9 +5,8 @@ text at different places. Where both end a token on the same byte, a group of
 tokens ends. Within a group, an A and a B token are linked when their bytes
 overlap, and the whole corpus tells how often each pair of ids is linked.
 
-The tokenizers' own spans are the coarse cuts: characters for A, bytes for B.
-Where several tokens share one character, their decoded bytes place the cuts
-inside it. Neither tokenizer joins characters across a single blank, so every
+The decoded bytes of the tokens place the cuts, also where several tokens share
+one character. Neither tokenizer joins characters across a single blank, so every
 distinct word is aligned once per worker and texts are put together from words.
 """
 
@@ -70,6 +69,7 @@ class WordAligner:
         ]
         if any("\n" in p or "▁" in p.lstrip("▁") for p in pieces):
             raise ValueError(f"{b_path} has pieces that cross the end of a word")
+        self.a_sizes, self.b_sizes = (np.array([*map(len, known)]) for known in (self.a_bytes, self.b_bytes))
         #: Each id as text, followed by a comma or by the end of A's part, of a group or of a word.
         self.marked = [f"{i}{mark}" for i in range(max(len(self.a_bytes), len(pieces))) for mark in ",|;\n"]
         self.forget()
@@ -82,36 +82,12 @@ class WordAligner:
         #: n_a, n_b, n_groups, n_links, whether both give the word back, whether it has blanks at an edge
         self.facts = np.zeros((1024, 6), np.int64)
 
-    def a_ends(self, word: str, ids: list[int], spans: list[tuple[int, int]]) -> list[int]:
-        """Byte on which each A token ends: its span's end, or its own bytes where it shares a character."""
-        if word.isascii():
-            return [end for _, end in spans]
-        at = [0]
-        for c in word:
-            at.append(at[-1] + len(c.encode()))
-        ends, here = [], 0
-        for i, (token, (_, end)) in enumerate(zip(ids, spans)):
-            shared = i + 1 < len(spans) and spans[i + 1][0] < end
-            here = here + len(self.a_bytes[token]) if shared else at[end]
-            ends.append(here)
-        return ends
-
-    def b_ends(self, pieces: list, shift: int) -> list[int]:
-        """Byte on which each B token ends; bytes of one character all but the last have empty spans."""
-        ends, here = [], 0
-        for piece in pieces:
-            begin, end = piece.begin, piece.end
-            here = here + len(self.b_bytes[piece.id]) if begin == end else end + shift
-            ends.append(here)
-        return ends
-
     def learn(self, words: list[str]) -> None:
         """Align new words, each with the blank or line feed before it."""
-        ours = self.a.encode_batch(words, add_special_tokens=False)
+        a_ids = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
         # B adds a blank of its own, which takes the place of the word's or is dropped before a line feed.
-        theirs = self.b.encode([w[1:] if w[0] == " " else w for w in words], return_type="proto", num_threads=1)
-        pieces = [t.pieces if w[0] == " " else t.pieces[1:] for w, t in zip(words, theirs)]
-        a_ids, b_ids = [e.ids for e in ours], [[p.id for p in its] for its in pieces]
+        theirs = self.b.encode([w[1:] if w[0] == " " else w for w in words], num_threads=1)
+        b_ids = [ids if w[0] == " " else ids[1:] for w, ids in zip(words, theirs)]
         start, whole = len(self.groups), [w.encode() for w in words]
         sound = range(len(words))
         if not b"".join(whole) == self._bytes(a_ids, self.a_bytes) == self._bytes(b_ids, self.b_bytes):
@@ -126,18 +102,10 @@ class WordAligner:
         self.groups += [""] * len(words)
         if not sound:
             return
-        sizes = np.array([len(whole[i]) for i in sound])
-        ends = sizes.cumsum()
-
-        def joined(lists: list[list[int]]) -> np.ndarray:
-            return np.fromiter(chain.from_iterable(lists), np.int64)
-
-        a, b = [a_ids[i] for i in sound], [b_ids[i] for i in sound]
-        a_at = joined([self.a_ends(words[i], a_ids[i], ours[i].offsets) for i in sound])
-        b_at = joined([self.b_ends(pieces[i], words[i][0] == " ") for i in sound])
-        a_at += np.repeat(ends - sizes, list(map(len, a)))
-        b_at += np.repeat(ends - sizes, list(map(len, b)))
-        self._cut(joined(a), joined(b), a_at, b_at, np.array(sound), ends, start, facts)
+        ends = np.array([len(whole[i]) for i in sound]).cumsum()
+        a, b = (np.fromiter(chain.from_iterable(ids[i] for i in sound), np.int64) for ids in (a_ids, b_ids))
+        # The tokens' bytes in a row are the words in a row, so their lengths tell where each token ends.
+        self._cut(a, b, self.a_sizes[a].cumsum(), self.b_sizes[b].cumsum(), np.array(sound), ends, start, facts)
 
     @staticmethod
     def _bytes(ids: list[list[int]], known: list[bytes]) -> bytes:
